@@ -16,7 +16,7 @@ def parse_order_date(trimmed: Column) -> Column:
     Impossible days and times (2025-02-30, 25:00:00) give null, as does any
     trailing text; the time of day is dropped.
     """
-    parsed = F.coalesce(*[F.try_to_date(trimmed, F.lit(layout)) for layout in DATE_LAYOUTS])
+    parsed = F.coalesce(*[F.try_to_date(trimmed, layout) for layout in DATE_LAYOUTS])
     return F.when(trimmed.rlike(DATE_SHAPE), parsed)
 
 

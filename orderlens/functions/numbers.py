@@ -47,16 +47,18 @@ def cents_to_money(cents: Column, precision: int) -> Column:
 def rate_half_up(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` rounded half up to four places, as a double.
 
-    Computed on integers, so ties are decided on the exact quotient rather
-    than on its binary approximation: 1/160 gives 0.0063 and 3/160 0.0188.
-    Zero when the denominator is zero.
+    Computed by integer division on decimals, so ties are decided on the
+    exact quotient rather than on its binary approximation (1/160 gives
+    0.0063 and 3/160 0.0188) and large cent totals cannot overflow.  Zero
+    when the denominator is zero.
     """
-    n = numerator.cast("long")
-    d = denominator.cast("long")
-    scaled = n * 20000 + d
-    twice = d * 2
-    quotient = (scaled - F.pmod(scaled, twice)) / twice
-    return F.when(d == 0, F.lit(0.0)).otherwise(F.round(quotient) / F.lit(10000.0))
+    n = numerator.cast("decimal(38,0)")
+    d = denominator.cast("decimal(38,0)")
+    scaled = n * F.lit(20000).cast("decimal(5,0)") + d
+    twice = d * F.lit(2).cast("decimal(1,0)")
+    quotient = F.floor(scaled / twice)
+    exact = F.when(d == 0, F.lit(None)).otherwise(quotient)
+    return F.coalesce(exact.cast("double") / F.lit(10000.0), F.lit(0.0))
 
 
 def divide_half_even(total: Column, count: Column) -> Column:
