@@ -42,7 +42,8 @@ _RULE_CASES = ", ".join(
     )
 )
 
-FEED_LINES_SQL = f"""
+def _feed_lines_sql(scope: str = "", order: str = "line_id") -> str:
+    return f"""
 WITH raw AS (
   SELECT line_id, file_name, line_no, {_RAW} FROM order_feed
 ), trimmed AS (
@@ -66,9 +67,9 @@ WITH raw AS (
   FROM trimmed
 ), flags AS (
   SELECT *,
-    line_id > min(line_id) OVER (PARTITION BY {_RAW_KEY}) AS duplicate_row,
+    {order} > min({order}) OVER (PARTITION BY {scope}{_RAW_KEY}) AS duplicate_row,
     order_id IS NULL AS missing_order_id,
-    COALESCE(order_id IS NOT NULL AND line_id > min(line_id) OVER (PARTITION BY order_id), FALSE) AS duplicate_order_id,
+    COALESCE(order_id IS NOT NULL AND {order} > min({order}) OVER (PARTITION BY {scope}order_id), FALSE) AS duplicate_order_id,
     order_date IS NULL AS invalid_order_date,
     customer_id IS NULL AS missing_customer_id,
     product_id IS NULL AS missing_product_id,
@@ -99,6 +100,9 @@ WITH raw AS (
 """
 
 
+FEED_LINES_SQL = _feed_lines_sql()
+
+
 def _money(cents: str, precision: int) -> str:
     return f"CAST(CAST({cents} AS DECIMAL(38,0)) * 0.01 AS DECIMAL({precision},2))"
 
@@ -366,3 +370,27 @@ WITH s AS (
 )
 SELECT summary, metric, expected, actual, expected = actual AS matches FROM pairs
 """
+
+_FILE_STATUS = f"""
+SELECT file_name,
+  CASE WHEN header IS NULL OR (SELECT count(*) FROM order_feed o WHERE o.file_name = f.file_name) = 0 THEN 'input_error'
+       WHEN len(list_filter({list(_CONTENT[:10])}, lambda c: NOT list_contains(string_split(header, ','), c))) > 0
+         OR len(string_split(header, ',')) <> len(list_distinct(string_split(header, ','))) THEN 'schema_error'
+       ELSE 'published' END AS outcome
+FROM feed_files f
+"""
+
+PER_FILE_REPORT_RUNS_SQL = _feed_lines_sql("file_name, ", "line_no") + f""", totals AS (
+  SELECT file_name, count(*) AS total_orders, count_if(len(reasons) = 0) AS valid_orders,
+    count_if(len(reasons) > 0) AS rejected_records FROM tagged GROUP BY file_name
+), money AS (
+  SELECT file_name, sum(gross_revenue_cents) AS g, sum(sales_revenue_cents) AS r FROM priced GROUP BY file_name
+), status AS ({_FILE_STATUS})
+SELECT s.file_name, s.outcome, CAST(CASE WHEN s.outcome = 'published' THEN 0 ELSE 2 END AS INT) AS exit_code,
+  CAST(CASE WHEN s.outcome = 'published' THEN t.total_orders END AS BIGINT) AS total_orders,
+  CAST(CASE WHEN s.outcome = 'published' THEN t.valid_orders END AS BIGINT) AS valid_orders,
+  CAST(CASE WHEN s.outcome = 'published' THEN t.rejected_records END AS BIGINT) AS rejected_records,
+  CAST(CASE WHEN s.outcome = 'published' THEN COALESCE(m.g, 0) END AS BIGINT) AS gross_revenue_cents,
+  CAST(CASE WHEN s.outcome = 'published' THEN COALESCE(m.r, 0) END AS BIGINT) AS revenue_cents
+FROM status s LEFT JOIN totals t USING (file_name) LEFT JOIN money m USING (file_name)
+"""
