@@ -54,22 +54,29 @@ def normalized_values(raw: dict[str, Column]) -> dict[str, Column]:
     return out
 
 
-def normalize_lines(feed: DataFrame, tokens=NULL_TOKENS, keep=POSITION_COLUMNS) -> DataFrame:
-    """Normalized feed lines plus ``raw``, the content as sent after null tokens.
+def raw_lines(feed: DataFrame, tokens=NULL_TOKENS, keep=POSITION_COLUMNS) -> DataFrame:
+    """Position columns plus ``raw``, the content as sent after null tokens.
 
     ``raw`` is a struct of the twelve content columns before trimming; two
-    lines are exact repeats when their ``raw`` structs are equal (nulls equal).
-    ``keep`` names the position columns carried along.
+    lines are exact repeats when their ``raw`` structs are equal (nulls
+    equal).  Every normalized value is a function of ``raw``.
     """
     text = as_text(feed)
     raw = {name: null_token(F.col(name), tokens) for name in CONTENT_COLUMNS}
-    values = normalized_values(raw)
     carried = [F.col(c) for c in keep if c in text.columns]
-    return text.select(
-        *carried,
-        *[values[name].alias(name) for name in CONTENT_COLUMNS],
-        F.struct(*[raw[name].alias(name) for name in CONTENT_COLUMNS]).alias("raw"),
-    )
+    return text.select(*carried, F.struct(*[raw[name].alias(name) for name in CONTENT_COLUMNS]).alias("raw"))
+
+
+def with_normalized(lines: DataFrame) -> DataFrame:
+    """Add the twelve normalized content columns computed from ``raw``."""
+    values = normalized_values({name: F.col(f"raw.{name}") for name in CONTENT_COLUMNS})
+    others = [F.col(c) for c in lines.columns if c not in CONTENT_COLUMNS]
+    return lines.select(*others, *[values[name].alias(name) for name in CONTENT_COLUMNS])
+
+
+def normalize_lines(feed: DataFrame, tokens=NULL_TOKENS, keep=POSITION_COLUMNS) -> DataFrame:
+    """Normalized feed lines plus ``raw`` (see ``raw_lines``)."""
+    return with_normalized(raw_lines(feed, tokens, keep))
 
 
 def normalized_orders(feed: DataFrame, tokens=NULL_TOKENS) -> DataFrame:

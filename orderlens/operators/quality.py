@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import PRICE_DECIMAL, round_to_cents, whole_long
+from orderlens.functions.text import trim_blank
+from orderlens.operators.normalize import with_normalized
 from orderlens.schema import CONTENT_COLUMNS, SUPPORTED_STATUSES
 
 # Reason codes in the order they are listed on a line.
@@ -92,18 +94,24 @@ def _id_join_key(order_id: Column, order: Column) -> Column:
 
 def first_lines(lines: DataFrame, scope: Sequence[str] = (), order: str = "line_id") -> DataFrame:
     """Add ``first_row_line`` and ``first_id_line``: the earliest line with the same
-    raw content, and with the same non-null ``order_id``, within ``scope``.
+    raw content, and with the same non-null order id, within ``scope``.
+
+    Only ``raw``, the scope and the position columns travel through the two
+    joins; normalized values are derived from ``raw`` afterwards.
     """
     scope = list(scope)
     o = F.col(order)
-    first_row = lines.groupBy(*scope, "raw").agg(F.min(o).alias("first_row_line"))
+    order_id = trim_blank(F.col("raw.order_id"))
+    base = lines.drop(*[c for c in CONTENT_COLUMNS if c in lines.columns])
+    first_row = base.groupBy(*scope, "raw").agg(F.min(o).alias("first_row_line"))
     first_id = (
-        lines.where(F.col("order_id").isNotNull())
-        .groupBy(*scope, "order_id")
-        .agg(F.min(o).alias("first_id_line"))
-        .select(*scope, _id_join_key(F.col("order_id"), F.lit(None)).alias("_id_key"), "first_id_line")
+        base.select(*scope, o.alias("_o"), order_id.alias("_order_id"))
+        .where(F.col("_order_id").isNotNull())
+        .groupBy(*scope, "_order_id")
+        .agg(F.min("_o").alias("first_id_line"))
+        .select(*scope, _id_join_key(F.col("_order_id"), F.lit(None)).alias("_id_key"), "first_id_line")
     )
-    keyed = lines.withColumn("_id_key", _id_join_key(F.col("order_id"), o))
+    keyed = base.withColumn("_id_key", _id_join_key(order_id, o))
     return (
         keyed.join(first_row, [*scope, "raw"], "left")
         .join(first_id, [*scope, "_id_key"], "left")
@@ -119,11 +127,13 @@ def tag_lines(
 ) -> DataFrame:
     """Normalized lines with one boolean column per rule, ``reasons`` and ``accepted``.
 
-    ``scope`` limits the duplicate rules to lines sharing those columns (for
-    example ``file_name`` when every file is its own input).
+    ``lines`` needs ``raw`` and ``order``; normalized columns, if present,
+    are recomputed from ``raw`` after the duplicate joins.  ``scope`` limits
+    the duplicate rules to lines sharing those columns (for example
+    ``file_name`` when every file is its own input).
     """
     o = F.col(order)
-    with_first = first_lines(lines, scope, order)
+    with_first = with_normalized(first_lines(lines, scope, order))
     flags = line_rule_flags(supported_statuses)
     flags["duplicate_row"] = F.coalesce(o > F.col("first_row_line"), F.lit(False))
     flags["duplicate_order_id"] = F.coalesce(

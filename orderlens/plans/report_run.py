@@ -96,7 +96,7 @@ def run_report(
     started = sinks.utc_now()
     folder = sinks.run_folder(output, run_id)
 
-    tagged = _stage(quality.tag_lines(normalize_lines(feed), supported), f"{folder}/_staged/lines")
+    tagged = _stage(quality.tag_lines(normalize_lines(feed), supported).drop("raw"), f"{folder}/_staged/lines")
     priced = price_orders(quality.accepted_lines(tagged), recognized)
     summaries = four_summaries(priced)
     if tamper is not None:

@@ -8,9 +8,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A table of a few large row groups is read by that many tasks; when this
+    is fewer than the default parallelism the rows are spread before the
+    per-line work.  A large table has far more partitions than cores and is
+    left as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def order_feed(spark: SparkSession, root: str) -> DataFrame:
     """One row per received feed line, every content column as sent."""
-    return read_table(spark, root, "order_feed")
+    return spread(read_table(spark, root, "order_feed"))
 
 
 def feed_files(spark: SparkSession, root: str) -> DataFrame:
