@@ -68,10 +68,26 @@ def raw_lines(feed: DataFrame, tokens=NULL_TOKENS, keep=POSITION_COLUMNS) -> Dat
 
 
 def with_normalized(lines: DataFrame) -> DataFrame:
-    """Add the twelve normalized content columns computed from ``raw``."""
-    values = normalized_values({name: F.col(f"raw.{name}") for name in CONTENT_COLUMNS})
+    """Add the twelve normalized content columns computed from ``raw``.
+
+    Two projections: the trimmed texts first, then the parsed values, so each
+    trimmed value is computed once even though the date parser reads it for
+    every accepted layout.
+    """
     others = [F.col(c) for c in lines.columns if c not in CONTENT_COLUMNS]
-    return lines.select(*others, *[values[name].alias(name) for name in CONTENT_COLUMNS])
+    trimmed = lines.select(
+        *others,
+        *[trim_blank(F.col(f"raw.{name}")).alias(f"_t_{name}") for name in REQUIRED_COLUMNS],
+    )
+    t = {name: F.col(f"_t_{name}") for name in REQUIRED_COLUMNS}
+    values = dict(t)
+    values["status"] = F.lower(t["status"])
+    values["order_date"] = parse_order_date(t["order_date"])
+    values["quantity"] = parse_decimal(t["quantity"])
+    values["unit_price"] = parse_decimal(t["unit_price"])
+    for name in EXTRA_COLUMNS:
+        values[name] = F.col(f"raw.{name}")
+    return trimmed.select(*others, *[values[name].alias(name) for name in CONTENT_COLUMNS])
 
 
 def normalize_lines(feed: DataFrame, tokens=NULL_TOKENS, keep=POSITION_COLUMNS) -> DataFrame:
