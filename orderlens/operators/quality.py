@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import PRICE_DECIMAL, round_to_cents, whole_long
 from orderlens.functions.text import trim_blank
 from orderlens.operators.normalize import with_normalized
+from orderlens.session import spread
 from orderlens.schema import CONTENT_COLUMNS, SUPPORTED_STATUSES
 
 # Reason codes in the order they are listed on a line.
@@ -97,7 +98,9 @@ def first_lines(lines: DataFrame, scope: Sequence[str] = (), order: str = "line_
     raw content, and with the same non-null order id, within ``scope``.
 
     Only ``raw``, the scope and the position columns travel through the two
-    joins; normalized values are derived from ``raw`` afterwards.
+    joins; normalized values are derived from ``raw`` afterwards.  The two
+    key aggregations read the input directly; only the line side, which
+    carries the per-line work, is spread when it is under-partitioned.
     """
     scope = list(scope)
     o = F.col(order)
@@ -111,7 +114,7 @@ def first_lines(lines: DataFrame, scope: Sequence[str] = (), order: str = "line_
         .agg(F.min("_o").alias("first_id_line"))
         .select(*scope, _id_join_key(F.col("_order_id"), F.lit(None)).alias("_id_key"), "first_id_line")
     )
-    keyed = base.withColumn("_id_key", _id_join_key(order_id, o))
+    keyed = spread(base).withColumn("_id_key", _id_join_key(order_id, o))
     return (
         keyed.join(first_row, [*scope, "raw"], "left")
         .join(first_id, [*scope, "_id_key"], "left")
