@@ -60,3 +60,32 @@ def test_gate_compares_counts():
     assert not gate_passes(result, 0.0)
     assert gate_passes(result, 1 / 160)
     assert not gate_passes(result, 0.006)
+
+
+def test_per_file_runs_publish_only_good_files(spark, scratch):
+    import datetime
+
+    from orderlens import sinks
+    from orderlens.plans.file_jobs import per_file_outcomes
+
+    header = "order_id,order_date,customer_id,product_id,product_name,category,quantity,unit_price,country,status"
+    now = datetime.datetime(2026, 1, 5)
+    files = spark.createDataFrame(
+        [("a.csv", "web", now, header, 2), ("b.csv", "web", now, header.replace("status", "Status"), 1),
+         ("c.csv", "pos", now, None, None), ("d.csv", "pos", now, header, 0)],
+        "file_name string, source_system string, received_at timestamp, header string, declared_rows bigint",
+    )
+    rows = [order("O-1", file_name="a.csv"), order("O-1", file_name="a.csv"), order("O-2", file_name="b.csv"),
+            order("O-1", file_name="e.csv")]
+    feed = make_feed(spark, rows)
+    out = f"{scratch}/file_reports"
+    got = {r.file_name: r for r in per_file_outcomes(feed, files, out, "files-1").collect()}
+    assert {k: (v.outcome, v.exit_code) for k, v in got.items()} == {
+        "a.csv": ("published", 0), "b.csv": ("schema_error", 2), "c.csv": ("input_error", 2), "d.csv": ("input_error", 2)}
+    assert (got["a.csv"].total_orders, got["a.csv"].valid_orders, got["a.csv"].rejected_records) == (2, 1, 1)
+    assert got["b.csv"].total_orders is None
+    run_id, names = sinks.current_run(spark, out)
+    folder = sinks.run_folder(out, run_id)
+    cleaned = spark.read.parquet(f"{folder}/cleaned_orders")
+    assert {r.file_name for r in cleaned.select("file_name").distinct().collect()} == {"a.csv"}
+    assert spark.read.parquet(f"{folder}/file_summary").count() == 1
