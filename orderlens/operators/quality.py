@@ -267,7 +267,3 @@ def quality_gate(tagged: DataFrame, max_rejection_rate: float = 0.0) -> DataFram
         F.when(passed, F.lit(0)).otherwise(F.lit(1)).cast("int").alias("exit_code"),
     )
 
-
-def raw_content(lines: DataFrame) -> list[Column]:
-    """The raw content fields of ``raw`` as separate columns."""
-    return [F.col(f"raw.{c}") for c in CONTENT_COLUMNS]

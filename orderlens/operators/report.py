@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import cents_to_money, divide_half_even, rate_half_up
-from orderlens.operators.quality import RULES, quality_rates
+from orderlens.operators.quality import quality_rates
 
 # Keys of the run summary record, in their published order.
 RUN_SUMMARY_KEYS = (
@@ -178,7 +178,3 @@ def run_summary(
     ]
     return row.select(*meta, *[c for c in RUN_SUMMARY_KEYS if c not in {m for m in RUN_SUMMARY_KEYS[:5]}])
 
-
-def rule_order_position(reason: Column) -> Column:
-    """Index of a reason code in the rule order (0-based)."""
-    return F.array_position(F.array(*[F.lit(r) for r in RULES]), reason) - 1

@@ -103,22 +103,20 @@ def run_report(
         summaries = tamper(summaries)
     summaries = {name: _stage(df, f"{folder}/_staged/{name}_summary") for name, df in summaries.items()}
 
-    counts = quality.record_counts(tagged).first()
-    totals = report.revenue_totals(priced).first()
+    summary = report.run_summary(tagged, priced, summaries, run_id, "", "", 0.0, source)
+    row = summary.first().asDict()
     figures = dict(
         run_id=run_id,
-        total_orders=counts.total_records,
-        valid_orders=counts.valid_records,
-        rejected_records=counts.invalid_records,
-        gross_revenue_cents=totals.gross_revenue_cents,
-        revenue_cents=totals.revenue_cents,
+        total_orders=row["total_orders"],
+        valid_orders=row["valid_orders"],
+        rejected_records=row["rejected_records"],
+        gross_revenue_cents=int(row["gross_revenue"] * 100),
+        revenue_cents=int(row["total_sales_revenue"] * 100),
     )
     bad = reconcile.mismatches(reconcile.reconciliation(priced, summaries)).collect()
     if bad:
         return RunResult(outcome="reconciliation_failed", exit_code=1, mismatches=[r.asDict() for r in bad], **figures)
 
-    summary = report.run_summary(tagged, priced, summaries, run_id, "", "", 0.0, source)
-    row = summary.first().asDict()
     completed = sinks.utc_now()
     row.update(
         started_at=started.isoformat(),
