@@ -42,7 +42,11 @@ _RULE_CASES = ", ".join(
     )
 )
 
-def _feed_lines_sql(scope: str = "", order: str = "line_id") -> str:
+_SUPPORTED = "('pending', 'completed', 'shipped', 'cancelled')"
+_RECOGNIZED = "('completed', 'shipped')"
+
+
+def _feed_lines_sql(scope: str = "", order: str = "line_id", supported: str = _SUPPORTED, recognized: str = _RECOGNIZED) -> str:
     return f"""
 WITH raw AS (
   SELECT line_id, file_name, line_no, {_RAW} FROM order_feed
@@ -80,7 +84,7 @@ WITH raw AS (
     COALESCE(quantity <= 0, FALSE) AS non_positive_quantity,
     TRY_CAST(round(unit_price, 2) AS DECIMAL(18,2)) IS NULL AS invalid_unit_price_type,
     COALESCE(unit_price < 0, FALSE) AS negative_unit_price,
-    (status IS NULL OR status NOT IN ('pending', 'completed', 'shipped', 'cancelled')) AS unsupported_status
+    (status IS NULL OR status NOT IN {supported}) AS unsupported_status
   FROM norm
 ), tagged AS (
   SELECT *, list_filter([{_RULE_CASES}], lambda x: x IS NOT NULL) AS reasons FROM flags
@@ -92,7 +96,7 @@ WITH raw AS (
 ), priced AS (
   SELECT *, CAST(unit_price * 100 AS BIGINT) AS unit_price_cents,
     quantity * CAST(unit_price * 100 AS BIGINT) AS gross_revenue_cents,
-    CASE WHEN status IN ('completed', 'shipped') THEN quantity * CAST(unit_price * 100 AS BIGINT) ELSE 0 END
+    CASE WHEN status IN {recognized} THEN quantity * CAST(unit_price * 100 AS BIGINT) ELSE 0 END
       AS sales_revenue_cents,
     strftime(order_date, '%Y-%m') AS order_month
   FROM accepted
@@ -394,3 +398,47 @@ SELECT s.file_name, s.outcome, CAST(CASE WHEN s.outcome = 'published' THEN 0 ELS
   CAST(CASE WHEN s.outcome = 'published' THEN COALESCE(m.r, 0) END AS BIGINT) AS revenue_cents
 FROM status s LEFT JOIN totals t USING (file_name) LEFT JOIN money m USING (file_name)
 """
+
+CUSTOM_STATUS_SETS_SQL = _feed_lines_sql(
+    supported="(SELECT status FROM order_statuses WHERE supported)",
+    recognized="(SELECT status FROM order_statuses WHERE recognized)",
+) + "SELECT line_id, status, sales_revenue_cents FROM priced"
+
+SUMMARY_POSITIONS_SQL = f"""
+SELECT 'customer' AS summary, customer_id AS key_value, CAST(NULL AS VARCHAR) AS product_name,
+  CAST(NULL AS VARCHAR) AS category_name,
+  row_number() OVER (ORDER BY revenue_cents DESC, customer_id DESC) AS position
+FROM ({CUSTOMER_SUMMARY_SQL})
+UNION ALL
+SELECT 'product', product_id, product_name, category,
+  row_number() OVER (ORDER BY revenue_cents DESC, product_id DESC, product_name, category)
+FROM ({PRODUCT_SUMMARY_SQL})
+UNION ALL
+SELECT 'category', category, NULL, NULL, row_number() OVER (ORDER BY revenue_cents DESC, category DESC)
+FROM ({CATEGORY_SUMMARY_SQL})
+UNION ALL
+SELECT 'month', order_month, NULL, NULL, row_number() OVER (ORDER BY order_month) FROM ({MONTHLY_SUMMARY_SQL})
+"""
+
+FEED_HEADER_CHECK_SQL = f"""
+SELECT file_name, missing_columns, duplicate_columns, len(missing_columns) = 0 AND len(duplicate_columns) = 0 AS valid
+FROM (
+  SELECT file_name,
+    list_sort(list_filter({list(_CONTENT[:10])}, lambda c: NOT list_contains(string_split(header, ','), c))) AS missing_columns,
+    list_sort(list_distinct(list_filter(string_split(header, ','),
+      lambda x: len(list_filter(string_split(header, ','), lambda y: y = x)) > 1))) AS duplicate_columns
+  FROM feed_files WHERE header IS NOT NULL
+)
+"""
+
+RESUME_PENDING_FILES_SQL = """
+WITH listed AS (
+  SELECT run_id, started_at, state, unnest(file_names) AS file_name FROM load_runs
+), attempts AS (
+  SELECT file_name, count(*) AS attempts, arg_max(run_id, (started_at, run_id)) AS last_run_id
+  FROM listed WHERE state <> 'committed' GROUP BY file_name
+)
+SELECT f.file_name, CAST(f.received_at AS TIMESTAMP) AS received_at, CAST(COALESCE(a.attempts, 0) AS BIGINT) AS attempts, a.last_run_id
+FROM feed_files f LEFT JOIN attempts a USING (file_name)
+WHERE f.file_name NOT IN (SELECT file_name FROM listed WHERE state = 'committed')
+"""
