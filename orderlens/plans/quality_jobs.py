@@ -8,6 +8,8 @@ from orderlens.operators import quality
 from orderlens.operators.normalize import normalized_orders as _normalized
 from orderlens.operators.pricing import price_orders, priced_orders as _priced_columns
 from orderlens.plans.feed import feed_lines, status_sets, tagged_feed
+from orderlens.session import scratch_path
+from orderlens.sinks import write_table
 from orderlens.sources import tables
 
 
@@ -26,14 +28,17 @@ def rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
     return quality.rejection_reasons(tagged_feed(spark, root))
 
 
-def accepted_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Lines breaking no rule, fully typed."""
-    return quality.accepted_orders(tagged_feed(spark, root))
+def accepted_orders(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Lines breaking no rule, fully typed, written as the cleaned-orders table."""
+    accepted = quality.accepted_orders(tagged_feed(spark, root))
+    return write_table(accepted, output or scratch_path(spark, "accepted_orders"))
 
 
-def rejected_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined lines with normalized values and joined reason codes."""
-    return quality.rejected_orders(tagged_feed(spark, root))
+def rejected_orders(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Quarantined lines with normalized values and joined reason codes, written
+    to a quarantine table."""
+    rejected = quality.rejected_orders(tagged_feed(spark, root))
+    return write_table(rejected, output or scratch_path(spark, "quarantine"))
 
 
 def accepted_first_valid(spark: SparkSession, root: str) -> DataFrame:

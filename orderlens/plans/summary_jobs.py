@@ -8,33 +8,38 @@ from pyspark.sql import functions as F
 from orderlens.operators import summaries as S
 from orderlens.operators.ranking import top_k, top_per_group
 from orderlens.plans.feed import priced_feed, with_source
-from orderlens.session import materialize
+from orderlens.session import materialize, scratch_path
+from orderlens.sinks import write_table
 from orderlens.sources import tables
 
 _SUMMARY_COLUMNS = ("order_count", "units_ordered", "gross_revenue_cents", "revenue_cents")
 _MONEY_COLUMNS = _SUMMARY_COLUMNS + ("gross_revenue", "revenue")
 
 
-def customer_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Orders, units, gross and recognized revenue per customer."""
-    return S.customer_summary(priced_feed(spark, root)).select("customer_id", *_MONEY_COLUMNS)
+def customer_summary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Orders, units, gross and recognized revenue per customer, written as a table."""
+    summary = S.customer_summary(priced_feed(spark, root)).select("customer_id", *_MONEY_COLUMNS)
+    return write_table(summary, output or scratch_path(spark, "customer_summary"))
 
 
-def product_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Orders, units and revenue per (product id, name, category)."""
-    return S.product_summary(priced_feed(spark, root)).select(
+def product_summary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Orders, units and revenue per (product id, name, category), written as a table."""
+    summary = S.product_summary(priced_feed(spark, root)).select(
         "product_id", "product_name", "category", *_MONEY_COLUMNS
     )
+    return write_table(summary, output or scratch_path(spark, "product_summary"))
 
 
-def category_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Orders, units and revenue per category."""
-    return S.category_summary(priced_feed(spark, root)).select("category", *_MONEY_COLUMNS)
+def category_summary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Orders, units and revenue per category, written as a table."""
+    summary = S.category_summary(priced_feed(spark, root)).select("category", *_MONEY_COLUMNS)
+    return write_table(summary, output or scratch_path(spark, "category_summary"))
 
 
-def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Orders, units and revenue per order month."""
-    return S.monthly_summary(priced_feed(spark, root)).select("order_month", *_MONEY_COLUMNS)
+def monthly_summary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Orders, units and revenue per order month, written as a table."""
+    summary = S.monthly_summary(priced_feed(spark, root)).select("order_month", *_MONEY_COLUMNS)
+    return write_table(summary, output or scratch_path(spark, "monthly_summary"))
 
 
 def country_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -99,3 +99,9 @@ def current_run(spark: SparkSession, output: str) -> tuple[str, list[str]] | Non
     if newest is None:
         return None
     return newest.run_id, list(newest.artifacts)
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the table as written."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
