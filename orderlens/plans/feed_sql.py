@@ -442,3 +442,23 @@ SELECT f.file_name, CAST(f.received_at AS TIMESTAMP) AS received_at, CAST(COALES
 FROM feed_files f LEFT JOIN attempts a USING (file_name)
 WHERE f.file_name NOT IN (SELECT file_name FROM listed WHERE state = 'committed')
 """
+
+STREAM_MONTHLY_SUMMARY_SQL = _summary("order_month", False)
+
+STREAM_QUARANTINE_SINK_SQL = FEED_LINES_SQL + """
+SELECT line_id, file_name, line_no, array_to_string(reasons, ';') AS rejection_reasons
+FROM tagged WHERE len(reasons) > 0
+"""
+
+STREAM_MONTHLY_REVENUE_WATERMARKED_SQL = FEED_LINES_SQL + """
+SELECT order_month,
+  CAST(count_if(NOT late) AS BIGINT) AS order_count,
+  CAST(COALESCE(sum(CASE WHEN NOT late THEN sales_revenue_cents END), 0) AS BIGINT) AS revenue_cents,
+  CAST(count_if(late) AS BIGINT) AS late_lines
+FROM (
+  SELECT p.order_month, p.sales_revenue_cents,
+    COALESCE(date_diff('day', p.order_date, CAST(f.received_at AT TIME ZONE 'UTC' AS DATE)) > 30, FALSE) AS late
+  FROM priced p LEFT JOIN feed_files f USING (file_name)
+)
+GROUP BY order_month
+"""
