@@ -73,22 +73,46 @@ def four_summaries(priced: DataFrame) -> dict[str, DataFrame]:
 def summary_positions(summaries: dict[str, DataFrame]) -> DataFrame:
     """Every row of the four summaries with its 1-based position in the published order.
 
-    Positions are computed with a distributed sort per summary (see
-    ``global_positions``), never by ranking a whole summary in one task.
+    The four summaries are stacked and ranked by one distributed sort (see
+    ``global_positions``): summary first, then revenue descending and key
+    descending (months: key ascending), then product name and category.  A
+    row's position is its rank minus the rank where its summary starts.
     """
+    names = list(SUMMARY_KEYS)
+    month = names.index("month")
     parts = []
-    for name, keys in SUMMARY_KEYS.items():
-        ranked = global_positions(summaries[name], summary_order(name))
+    for idx, (name, keys) in enumerate(SUMMARY_KEYS.items()):
+        is_product = name == "product"
         parts.append(
-            ranked.select(
+            summaries[name].select(
+                F.lit(idx).alias("_idx"),
                 F.lit(name).alias("summary"),
                 F.col(keys[0]).alias("key_value"),
-                (F.col("product_name") if name == "product" else F.lit(None).cast("string")).alias("product_name"),
-                (F.col("category") if name == "product" else F.lit(None).cast("string")).alias("category_name"),
-                "position",
+                (F.col("product_name") if is_product else F.lit(None).cast("string")).alias("product_name"),
+                (F.col("category") if is_product else F.lit(None).cast("string")).alias("category_name"),
+                (F.lit(0).cast("long") if name == "month" else F.col("revenue_cents")).alias("_revenue"),
             )
         )
-    out = parts[0]
+    stacked = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        stacked = stacked.unionByName(part)
+    is_month = F.col("_idx") == month
+    order = [
+        F.col("_idx").asc(),
+        F.col("_revenue").desc(),
+        F.when(~is_month, F.col("key_value")).desc_nulls_last(),
+        F.when(is_month, F.col("key_value")).asc_nulls_last(),
+        F.col("product_name").asc_nulls_last(),
+        F.col("category_name").asc_nulls_last(),
+    ]
+    ranked = global_positions(stacked, order, "_rank")
+    # One row per summary (four rows).
+    starts = ranked.groupBy("_idx").agg(F.min("_rank").alias("_start"))
+    out = ranked.join(F.broadcast(starts), "_idx")
+    return out.select(
+        "summary",
+        "key_value",
+        "product_name",
+        "category_name",
+        (F.col("_rank") - F.col("_start") + 1).alias("position"),
+    )
