@@ -127,3 +127,31 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     back[:1] = 1
     back = np.cumprod(back, dtype=np.uint64)
     return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
+def ragged_take(values: list[bytes], index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concatenate the 32-bit integers held by ``values[i]`` for each i of ``index``; also the lengths."""
+    flat = np.frombuffer(b"".join(values), np.uint32)
+    sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
+    starts = np.cumsum(sizes) - sizes
+    lengths = sizes[index]
+    ends = np.cumsum(lengths)
+    places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[index] - (ends - lengths), lengths)
+    return flat[places], lengths
+
+
+class WordCache:
+    """Ids of words already encoded in this Python process; emptied when it holds ``limit`` words."""
+
+    def __init__(self, encode, limit: int = 400_000):
+        self.encode, self.limit, self.known = encode, limit, {}
+
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        """For each word its ids as packed 32-bit integers."""
+        if len(self.known) > self.limit:
+            self.known = {}
+        missing = [w for w in words if w not in self.known]
+        fresh = dict(zip(missing, self.encode(missing)))
+        found = [fresh[w] if w in fresh else self.known[w] for w in words]
+        self.known |= dict(list(fresh.items())[: self.limit])
+        return found
