@@ -16,7 +16,11 @@ from orderlens.llm.common import documents, stored
 from orderlens.session import scratch_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; a partition's store is closed after each batch, so idle ones hold no space.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def normalised(text) -> F.Column:
@@ -49,8 +53,9 @@ def run_stream(digests: DataFrame, folder: str) -> DataFrame:
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/batch={number}")
 
-    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (
             keyed_state(digests).writeStream.outputMode("update").foreachBatch(write)
@@ -58,10 +63,8 @@ def run_stream(digests: DataFrame, folder: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        if provider is None:
-            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
-        else:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     schema = "digest string, group_size long, keeper struct<id: long, locator: string>"
     found = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(changes)
     return found.groupBy("digest").agg(F.max("group_size").alias("group_size"), F.max("keeper").alias("keeper"))
@@ -91,7 +94,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "exact_dedup",
     )
     # Full texts of all rows in a group, compared with the text of the row that stays.
-    texts = rows.join(hits.select("id").distinct(), rows.id.eqNullSafe(hits.id), "left_semi")
+    # Merged at every size: broadcasting the ids would only help while they are few.
+    texts = rows.join(hits.select("id").distinct().hint("merge"), rows.id.eqNullSafe(hits.id), "left_semi")
     texts = texts.select("id", "text", digest(F.col("text")).alias("digest"))
     keepers = hits.select("digest", "keep_id").distinct()
     kept_text = texts.join(keepers, ["digest"]).where(F.col("id").eqNullSafe(F.col("keep_id")))
