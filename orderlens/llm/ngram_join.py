@@ -1,9 +1,9 @@
 """Near-duplicate documents by exact Jaccard similarity of word n-gram sets.
 
 The join indexes each set by a prefix of its tokens in one global order (the
-hash order): two sets that are similar enough share a token there.  Tokens of
-few sets are indexed singly.  A set whose prefix holds a frequent token is
-indexed by combinations instead: every run of ``together`` neighbouring tokens
+hash order): two sets that are similar enough share some tokens there.  Tokens
+of few sets are indexed singly, and a pair must meet under several of them.  A
+set whose prefix holds a frequent token is also indexed by combinations: every run of ``together`` neighbouring tokens
 of a prefix extended so far that similar sets agree on at least one run.  A
 passage that thousands of documents share rarely fills a run by itself, so it
 pairs few of them.  Candidates are then verified on their full sets.
@@ -29,10 +29,11 @@ class Similarity:
     least: int = 80
     scale: int = 100
     together: int = 3
+    shared: int = 3
 
     def prefix(self, size: int) -> int:
-        """Tokens of the prefix in which a similar set must share one."""
-        return size - -(-self.least * size // self.scale) + 1
+        """Tokens of the prefix in which similar sets share ``shared``, or all they must share if that is less."""
+        return min(size, size - -(-self.least * size // self.scale) + self.shared)
 
     def extended_prefix(self, size: int) -> int:
         """Tokens of the prefix in which a similar set shares ``together`` neighbours.
@@ -144,15 +145,17 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     return joined.where(similarity.scale * common >= similarity.least * union).select("a", "b")
 
 
-def pairs_sharing(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs (a < b) of ``postings`` (key, id, size) under one key that can be similar by size."""
+def pairs_sharing(postings: DataFrame, similarity: Similarity, keys=1) -> DataFrame:
+    """Pairs (a < b) of ``postings`` (key, id, size) under at least ``keys`` keys that can be similar by size."""
     a = postings.select("key", F.col("id").alias("a"), F.col("size").alias("a_size"))
     b = postings.select("key", F.col("id").alias("b"), F.col("size").alias("b_size"))
-    return a.join(b, "key").where("a < b").where(alike_in_size(similarity)).select("a", "b")
+    pairs = a.join(b, "key").where("a < b").where(alike_in_size(similarity))
+    met = pairs.groupBy("a", "b").agg(F.count("*").alias("met"), F.max("a_size").alias("a_size"), F.max("b_size").alias("b_size"))
+    return met.where(F.col("met") >= keys).select("a", "b")
 
 
 # Sets that may hold a token for it to count as rare; their pairs are listed outright.
-RARE = 8
+RARE = 32
 
 
 def similar_sets(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
@@ -171,12 +174,12 @@ def similar_sets(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     postings = single.select("id", "size", F.explode("prefix").alias("key"))
     shared = postings.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     postings = stored(postings.join(shared, "key"), "ngram_join")
-    rare = pairs_sharing(postings.where(F.col("sets") <= RARE), similarity).distinct()
+    rare = pairs_sharing(postings.where(F.col("sets") <= RARE), similarity, F.least(F.lit(similarity.shared), F.ceil(F.greatest("a_size", "b_size") * similarity.least / similarity.scale)))
     rare = stored(rare, "ngram_join")
     frequent = postings.where(F.col("sets") > RARE).select("id")
     wanted = frequent.union(rare.select("a")).union(rare.select("b")).distinct()
     sets = texts.join(wanted, "id", "left_semi").mapInArrow(full_sets(similarity), "id long, tokens array<long>")
-    sets = stored(sets.dropDuplicates(["id"]), "ngram_join")
+    sets = stored(sets, "ngram_join")
 
     keyed = sets.join(frequent.distinct(), "id", "left_semi")
     keyed = keyed.mapInArrow(combinations(similarity), "id long, size long, keys array<long>").select("id", "size", F.explode("keys").alias("key"))
@@ -220,7 +223,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Groups of corpus documents that share nine tenths of their three-word runs."""
-    return near_duplicates(documents(spark, root), Similarity(words=3, least=90, together=5))
+    return near_duplicates(documents(spark, root), Similarity(words=3, least=90))
 
 
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
