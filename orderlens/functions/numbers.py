@@ -19,9 +19,20 @@ def parse_decimal(trimmed: Column) -> Column:
 
     Words, ``inf``, ``NaN``, ``1d``, thousands separators and currency signs
     are refused by the numeral pattern before the cast, so only plain numbers
-    pass; the cast itself refuses values too large for the type.
+    pass; the cast itself refuses values too large for the type.  A value
+    that needs more than eighteen decimals would be rounded, so it is null.
     """
-    return F.when(trimmed.rlike(DECIMAL_NUMERAL), trimmed.try_cast(PARSED_DECIMAL))
+    return F.when(trimmed.rlike(DECIMAL_NUMERAL) & _fits_scale(trimmed), trimmed.try_cast(PARSED_DECIMAL))
+
+
+def _fits_scale(numeral: Column) -> Column:
+    """Whether a numeral needs at most eighteen decimals once trailing zeros are gone."""
+    fraction = F.regexp_extract(numeral, r"\.([0-9]*?)0*(?:[eE]|$)", 1)
+    zeros = F.length(F.regexp_extract(numeral, r"^[+-]?[0-9]*?(0*)(?:\.0*)?(?:[eE]|$)", 1))
+    exponent = F.regexp_extract(numeral, r"[eE]([+-]?[0-9]+)$", 1)
+    shift = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int"))
+    needed = F.when(fraction != "", F.length(fraction) - shift).otherwise(-zeros - shift)
+    return numeral.rlike(r"^[+-]?0+(\.0+)?([eE]|$)") | F.coalesce(needed <= 18, F.lit(False))
 
 
 def whole_long(value: Column) -> Column:
@@ -56,7 +67,7 @@ def rate_half_up(numerator: Column, denominator: Column) -> Column:
     d = denominator.cast("decimal(38,0)")
     scaled = n * F.lit(20000).cast("decimal(5,0)") + d
     twice = d * F.lit(2).cast("decimal(1,0)")
-    quotient = F.floor(scaled / twice)
+    quotient = (scaled - F.pmod(scaled, twice)) / twice  # exact: nothing is left to round
     exact = F.when(d == 0, F.lit(None)).otherwise(quotient)
     return F.coalesce(exact.cast("double") / F.lit(10000.0), F.lit(0.0))
 
@@ -69,7 +80,7 @@ def divide_half_even(total: Column, count: Column) -> Column:
     t = total.cast("long")
     c = count.cast("long")
     rest = F.pmod(t, c)
-    quotient = ((t - rest) / c).cast("long")
+    quotient = ((t - rest).cast("decimal(19,0)") / c.cast("decimal(19,0)")).cast("long")
     twice = rest * 2
     bump = (
         F.when(twice > c, F.lit(1))

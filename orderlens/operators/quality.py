@@ -12,6 +12,8 @@ the large side of that join, so no single task receives a whole hot group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,6 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import PRICE_DECIMAL, round_to_cents, whole_long
 from orderlens.functions.text import trim_blank
 from orderlens.operators.normalize import with_normalized
-from orderlens.session import spread
 from orderlens.schema import CONTENT_COLUMNS, SUPPORTED_STATUSES
 
 # Reason codes in the order they are listed on a line.
@@ -98,9 +99,7 @@ def first_lines(lines: DataFrame, scope: Sequence[str] = (), order: str = "line_
     raw content, and with the same non-null order id, within ``scope``.
 
     Only ``raw``, the scope and the position columns travel through the two
-    joins; normalized values are derived from ``raw`` afterwards.  The two
-    key aggregations read the input directly; only the line side, which
-    carries the per-line work, is spread when it is under-partitioned.
+    joins; normalized values are derived from ``raw`` afterwards.
     """
     scope = list(scope)
     o = F.col(order)
@@ -114,7 +113,7 @@ def first_lines(lines: DataFrame, scope: Sequence[str] = (), order: str = "line_
         .agg(F.min("_o").alias("first_id_line"))
         .select(*scope, _id_join_key(F.col("_order_id"), F.lit(None)).alias("_id_key"), "first_id_line")
     )
-    keyed = spread(base).withColumn("_id_key", _id_join_key(order_id, o))
+    keyed = base.withColumn("_id_key", _id_join_key(order_id, o))
     return (
         keyed.join(first_row, [*scope, "raw"], "left")
         .join(first_id, [*scope, "_id_key"], "left")
@@ -173,6 +172,26 @@ def accepted_lines(tagged: DataFrame) -> DataFrame:
     return typed_orders(tagged.where(F.col("accepted")))
 
 
+def accepted_only(
+    lines: DataFrame,
+    supported_statuses: Sequence[str] = SUPPORTED_STATUSES,
+    scope: Sequence[str] = (),
+    order: str = "line_id",
+) -> DataFrame:
+    """The accepted lines of ``lines``, fully typed, without judging the rejected ones.
+
+    An exact repeat always has a missing or a repeated order id, so acceptance
+    depends on the single-line rules and on the first line of each id alone.
+    Only ids and positions are grouped, and valid lines join them with just
+    the columns that the caller uses.
+    """
+    ids = lines.where(F.col("order_id").isNotNull())
+    firsts = ids.groupBy(*scope, "order_id").agg(F.min(order).alias("_first"))
+    valid = lines.where(~reduce(or_, line_rule_flags(supported_statuses).values()))
+    chosen = valid.join(firsts, [*scope, "order_id"]).where(F.col(order) == F.col("_first"))
+    return typed_orders(chosen.drop("_first"))
+
+
 def accepted_orders(tagged: DataFrame) -> DataFrame:
     """The accepted orders with the published columns."""
     return accepted_lines(tagged).select(*ACCEPTED_COLUMNS)

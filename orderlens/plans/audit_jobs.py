@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import rate_half_up
 from orderlens.operators import audits, feeds
 from orderlens.operators.quality import RULES, issue_counts as _issue_counts
-from orderlens.plans.feed import feed_lines, tagged_feed, with_source
+from orderlens.plans.feed import feed_lines, in_utc, tagged_feed, with_source
 from orderlens.sources import tables
 
 
@@ -71,7 +71,7 @@ def issue_counts_by_source(spark: SparkSession, root: str) -> DataFrame:
 def daily_feed_quality(spark: SparkSession, root: str) -> DataFrame:
     """Files, lines and rejection rate per arrival day and sending system."""
     tagged = with_source(tagged_feed(spark, root), tables.feed_files(spark, root), ["source_system", "received_at"])
-    grouped = tagged.groupBy(F.to_date("received_at").alias("received_date"), "source_system").agg(
+    grouped = tagged.groupBy(F.to_date(in_utc()).alias("received_date"), "source_system").agg(
         F.count_distinct("file_name").alias("files"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~F.col("accepted")).alias("rejected_lines"),

@@ -4,20 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.normalize import normalize_lines
 from orderlens.operators.pricing import price_orders
-from orderlens.operators.quality import accepted_lines, tag_lines
-from orderlens.operators.summaries import four_summaries
+from orderlens.operators.quality import accepted_only, tag_lines
 from orderlens.schema import REVENUE_STATUSES, SUPPORTED_STATUSES
 from orderlens.sources import tables
 
-# Most entries a status configuration table may hold before it is refused;
-# the sets are applied as literal lists inside generated code.
-MAX_STATUS_ENTRIES = 10000
-
 
 def feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Normalized lines of the whole feed."""
@@ -36,11 +31,7 @@ def priced_feed(
     recognized: Sequence[str] = REVENUE_STATUSES,
 ) -> DataFrame:
     """Accepted lines of the whole feed, priced."""
-    return price_orders(accepted_lines(tagged_feed(spark, root, supported)), recognized)
-
-
-def summaries_of(priced: DataFrame) -> dict[str, DataFrame]:
-    return four_summaries(priced)
+    return price_orders(accepted_only(feed_lines(spark, root), supported), recognized)
 
 
 def with_source(df: DataFrame, files: DataFrame, columns: Sequence[str] = ("source_system",)) -> DataFrame:
@@ -56,15 +47,18 @@ def with_source(df: DataFrame, files: DataFrame, columns: Sequence[str] = ("sour
 def status_sets(statuses: DataFrame) -> tuple[list[str], list[str]]:
     """Supported and recognized codes from a status configuration table, used as given.
 
-    The table is configuration; its size is checked before it is read.
+    The table is configuration, one row per status code that the company uses.
     """
-    rows = statuses.select("status", "supported", "recognized").limit(MAX_STATUS_ENTRIES + 1).collect()
-    if len(rows) > MAX_STATUS_ENTRIES:
-        raise ValueError(f"status configuration holds more than {MAX_STATUS_ENTRIES} entries")
+    rows = statuses.select("status", "supported", "recognized").collect()
     supported = [r.status for r in rows if r.supported and r.status is not None]
     recognized = [r.status for r in rows if r.recognized and r.status is not None]
     return supported, recognized
 
 
-def received_month(col: str = "received_at"):
-    return F.date_format(F.col(col), "yyyy-MM")
+def in_utc(col: str = "received_at") -> Column:
+    """A point in time as UTC wall-clock time, whatever the session's time zone."""
+    return F.to_utc_timestamp(F.col(col), F.current_timezone())
+
+
+def received_month(col: str = "received_at") -> Column:
+    return F.date_format(in_utc(col), "yyyy-MM")

@@ -103,7 +103,7 @@ def run_report(
         summaries = tamper(summaries)
     summaries = {name: _stage(df, f"{folder}/_staged/{name}_summary") for name, df in summaries.items()}
 
-    summary = report.run_summary(tagged, priced, summaries, run_id, "", "", 0.0, source)
+    summary = _stage(report.run_summary(tagged, priced, summaries, run_id, "", "", 0.0, source), f"{folder}/_staged/run_summary")
     row = summary.first().asDict()
     figures = dict(
         run_id=run_id,
@@ -118,12 +118,11 @@ def run_report(
         return RunResult(outcome="reconciliation_failed", exit_code=1, mismatches=[r.asDict() for r in bad], **figures)
 
     completed = sinks.utc_now()
-    row.update(
-        started_at=started.isoformat(),
-        completed_at=completed.isoformat(),
-        duration_seconds=round((completed - started).total_seconds(), 3),
-    )
-    record = spark.createDataFrame([row], summary.schema)
+    record = summary.withColumns({
+        "started_at": F.lit(started.isoformat()),
+        "completed_at": F.lit(completed.isoformat()),
+        "duration_seconds": F.lit(round((completed - started).total_seconds(), 3)),
+    })
 
     paths = {name: f"{folder}/{name}" for name in ARTIFACTS}
     sinks.write_csv(cleaned_orders(priced), paths["cleaned_orders"])

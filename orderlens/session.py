@@ -65,17 +65,3 @@ def materialize(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder beneath the shared folder for one job's outputs."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows that sit in fewer partitions than the cluster has cores.
-
-    A table stored as a few large row groups is read by that many tasks; when
-    this is fewer than the default parallelism the rows are spread before the
-    per-line work.  A large table has far more partitions than cores and is
-    left as it is.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -9,6 +9,8 @@ across stops and restarts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,13 @@ FILES_SCHEMA = "file_name string, source_system string, received_at timestamp, h
 
 
 class FileRunStream:
-    """Runs each arriving feed file against the feed table ``feed``."""
+    """Runs each arriving feed file against the feed table.
+
+    ``feed`` opens that table; it is called for every batch, so that lines of
+    files which arrived since the last one are seen.
+    """
 
-    def __init__(self, spark: SparkSession, state: str, feed: DataFrame):
+    def __init__(self, spark: SparkSession, state: str, feed: Callable[[], DataFrame]):
         self.spark = spark
         self.state = state.rstrip("/")
         self.feed = feed
@@ -38,7 +44,7 @@ class FileRunStream:
         done = self._results()
         if done is not None:
             files = files.join(done.where(F.col("batch") < batch_id).select("file_name"), "file_name", "left_anti")
-        lines = self.feed.join(files.select("file_name"), "file_name", "left_semi")
+        lines = self.feed().join(files.select("file_name"), "file_name", "left_semi")
         per_file_outcomes(lines, files).write.mode("overwrite").parquet(f"{self.state}/runs/batch={batch_id}")
 
     def results(self) -> DataFrame:

@@ -6,12 +6,13 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from conftest import make_feed, order
-from orderlens.functions.numbers import divide_half_even, rate_half_up
+from orderlens.functions.numbers import divide_half_even, parse_decimal, rate_half_up
 from orderlens.operators.normalize import normalized_orders
 from orderlens.operators.pricing import price_orders
 from orderlens.operators.quality import (
     RULES,
     accepted_lines,
+    accepted_only,
     accepted_orders,
     first_valid_accepted,
     issue_counts,
@@ -32,26 +33,44 @@ def reasons(spark, rows):
     return {r.line_id: list(r.reasons) for r in tag(spark, rows).select("line_id", "reasons").collect()}
 
 
-def test_two_valid_orders_give_the_published_figures(spark):
+def test_three_orders_give_the_figures_worked_out_by_hand(spark):
     rows = [
-        order("O-1", product_name=" Mouse ", status="COMPLETED", quantity="2", unit_price="10.0"),
-        order("O-2", order_date="2026-02-03", customer_id="C-2", product_id="P-2", product_name="Desk",
-              category="Furniture", quantity="1", unit_price="50.0", country="DE", status="cancelled"),
+        order("A7", product_name=" Oolong ", status="SHIPPED"),  # 4 x 6.35 = 25.40
+        order("A8", order_date="2024-11-30", customer_id="K0816", product_id="T-78", product_name="Kettle",
+              category="Ware", quantity="1", unit_price="31.10", status="pending"),
+        order("A9", order_date="2024-11-02", quantity="2"),  # 2 x 6.35 = 12.70
     ]
     tagged = tag(spark, rows)
     priced = price_orders(accepted_lines(tagged))
-    summary = run_summary(tagged, priced, four_summaries(priced), "r1", "s", "e", 0.42, "feed").first()
-    assert summary.valid_orders == 2 and summary.rejected_records == 0
-    assert summary.gross_revenue == Decimal("70.00")
-    assert summary.total_sales_revenue == Decimal("20.00")
-    assert summary.recognized_revenue_rate == 0.2857
-    assert summary.average_order_value == Decimal("20.00")
+    summary = run_summary(tagged, priced, four_summaries(priced), "r1", "s", "e", 1.75, "feed").first()
+    assert summary.valid_orders == 3 and summary.rejected_records == 0
+    assert summary.gross_revenue == Decimal("69.20")
+    assert summary.total_sales_revenue == Decimal("38.10")
+    assert summary.recognized_revenue_rate == 0.5506
+    assert summary.average_order_value == Decimal("19.05")
     assert summary.unique_customers == 2
-    assert summary.best_selling_product == "Mouse"
-    assert summary.monthly_revenue == {"2026-01": Decimal("20.00"), "2026-02": Decimal("0.00")}
-    assert summary.order_status_distribution == {"completed": 1, "cancelled": 1}
+    assert summary.best_selling_product == "Oolong"
+    assert summary.highest_revenue_customer == "K0815"
+    assert summary.monthly_revenue == {"2024-09": Decimal("25.40"), "2024-11": Decimal("12.70")}
+    assert summary.order_status_distribution == {"shipped": 1, "pending": 1, "completed": 1}
     assert summary.issue_counts == {}
-    assert summary.duration_seconds == 0.42
+    assert summary.duration_seconds == 1.75
+
+
+def test_numbers_stay_exact(spark):
+    texts = ["2.0000000000000000001", "2.0000000000000000000", "5e-18", "50e-19", "5e-19", "0e-40", "1.5e3"]
+    values = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_decimal(F.col("t")).alias("v")).collect()
+    assert [r.v for r in values] == [None, 2, Decimal("5e-18"), Decimal("5e-18"), None, 0, 1500]
+    rate = spark.range(1).select(rate_half_up(F.lit(5789511), F.lit(10000019))).first()[0]
+    assert rate == 0.5789
+    total = 3 * 3002399751580331
+    assert spark.range(1).select(divide_half_even(F.lit(total), F.lit(3))).first()[0] == total // 3
+
+
+def test_accepted_lines_agree_with_the_full_verdicts(spark):
+    rows = [order("B1", quantity="x"), order("B1"), order("B2"), order("B2"), order(None), order(None), order("B3", status="lost")]
+    lines = normalize_lines(make_feed(spark, rows))
+    assert [r.line_id for r in accepted_only(lines).collect()] == [r.line_id for r in accepted_lines(tag_lines(lines)).collect()] == [2]
 
 
 def test_bad_date_fractional_quantity_and_word_price(spark):
@@ -160,7 +179,7 @@ def test_price_rounds_half_up_before_multiplying(spark):
 def test_pending_and_cancelled_keep_zero_revenue(spark):
     tagged = tag(spark, [order("O-1", status="pending"), order("O-2", status="cancelled"), order("O-3", status="shipped")])
     priced = {r.order_id: r.sales_revenue_cents for r in price_orders(accepted_lines(tagged)).collect()}
-    assert priced == {"O-1": 0, "O-2": 0, "O-3": 2000}
+    assert priced == {"O-1": 0, "O-2": 0, "O-3": 2540}
 
 
 def test_accepted_and_rejected_split_every_line_once(spark):
