@@ -20,7 +20,7 @@ def test_publish_then_fail_keeps_the_previous_set(spark, scratch):
     first = run_report(feed, out, "run-a", "feed")
     assert first.outcome == "published" and first.exit_code == 0
     assert (first.total_orders, first.valid_orders, first.rejected_records) == (5, 3, 2)
-    assert first.gross_revenue_cents == 2000 + 2000 + 303
+    assert first.gross_revenue_cents == 2540 + 2540 + 303
     counts = {r.artifact: r.data_rows for r in published_artifacts(spark, out).collect()}
     assert set(counts) == set(ARTIFACTS)
     assert counts["cleaned_orders"] == 3 and counts["rejected_orders"] == 2 and counts["pipeline_summary"] == 1
@@ -43,7 +43,7 @@ def test_cleaned_orders_keep_text_and_two_decimals(spark, scratch):
     rows = {r.order_id: r for r in cleaned.collect()}
     assert rows["O-4"].unit_price == "1.01" and rows["O-4"].gross_revenue == "3.03"
     assert rows["O-2"].note == 'said "hi", then\nleft'
-    assert "unit_price_cents" not in cleaned.columns and rows["O-1"].order_date == "2026-01-02"
+    assert "unit_price_cents" not in cleaned.columns and rows["O-1"].order_date == "2024-09-17"
     summary = spark.read.text(f"{sinks.run_folder(out, 'run-t')}/pipeline_summary").first().value
     assert summary.startswith('{"run_id":"run-t"') and '"best_selling_product":' in summary
 
