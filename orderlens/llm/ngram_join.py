@@ -183,7 +183,6 @@ def similar_sets(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
 
     keyed = sets.join(frequent.distinct(), "id", "left_semi")
     keyed = keyed.mapInArrow(combinations(similarity), "id long, size long, keys array<long>").select("id", "size", F.explode("keys").alias("key"))
-    keyed = stored(keyed, "ngram_join")
     groups = keyed.groupBy("key").agg(F.count("*").alias("sets"), F.min("id").alias("first")).where("sets > 1")
     keyed = stored(keyed.join(groups, "key"), "ngram_join")
     few = pairs_sharing(keyed.where(F.col("sets") <= RARE), similarity)
