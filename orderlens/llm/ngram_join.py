@@ -1,12 +1,14 @@
 """Near-duplicate documents by exact Jaccard similarity of word n-gram sets.
 
-The join indexes each set by a prefix of its tokens in one global order (the
-hash order): two sets that are similar enough share some tokens there.  Tokens
-of few sets are indexed singly, and a pair must meet under several of them.  A
-set whose prefix holds a frequent token is also indexed by combinations: every run of ``together`` neighbouring tokens
-of a prefix extended so far that similar sets agree on at least one run.  A
-passage that thousands of documents share rarely fills a run by itself, so it
-pairs few of them.  Candidates are then verified on their full sets.
+The join indexes each set by a prefix of its tokens in one global order, rare
+tokens first: two sets that are similar enough share some tokens there.  The
+order comes from a table of fixed size that counts all tokens by hash bucket.
+Tokens that few prefixes hold are indexed singly, and a pair must meet under
+several of them.  A set whose prefix holds a frequent token is also indexed by
+combinations: every run of ``together`` neighbouring tokens of a prefix
+extended so far that similar sets agree on at least one run.  Members of a
+large group meet only if a bound on their difference allows the similarity.
+Candidates are then verified on their full sets.
 """
 
 from __future__ import annotations
@@ -74,6 +76,65 @@ def token_sets(texts: pa.Array, words: int):
                 yield np.zeros(0, np.uint64)
 
 
+BUCKETS = 1 << 22  # of the token counts; a table of 8 MB at every corpus size
+PART = 1 << 14  # buckets that travel in one row
+SKETCH = 8  # 64-bit words of a set's parity sketch
+
+
+def bucket_of(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(42)).astype(np.int64)
+
+
+def token_order(texts: DataFrame, similarity: Similarity) -> np.ndarray:
+    """For each hash bucket a rank that grows with the number of tokens in it, over all ``texts`` (id, text)."""
+
+    def count(batches):
+        total = None
+        for batch in batches:
+            total = np.zeros(BUCKETS, np.int64) if total is None else total
+            held, size = [], 0
+            for tokens in token_sets(batch.column(1), similarity.words):
+                held.append(bucket_of(tokens))
+                size += len(tokens)
+                if size > BUCKETS:
+                    total += np.bincount(np.concatenate(held), minlength=BUCKETS)
+                    held, size = [], 0
+            if held:
+                total += np.bincount(np.concatenate(held), minlength=BUCKETS)
+        if total is not None:
+            for part, counts in enumerate(total.astype(np.uint32).reshape(-1, PART)):
+                yield pa.record_batch([pa.array([part]), pa.array([counts.tobytes()])], ["part", "counts"])
+
+    def add(batches):
+        sums = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+        for part, counts in sums.items():
+            ranks = np.round(1024 * np.log2(counts + 1)).astype(np.uint16)
+            yield pa.record_batch([pa.array([part]), pa.array([ranks.tobytes()])], ["part", "ranks"])
+
+    parts = texts.mapInArrow(count, "part long, counts binary").repartition("part").mapInArrow(add, "part long, ranks binary")
+    order = np.zeros((BUCKETS // PART, PART), np.uint16)
+    for part, ranks in parts.collect():  # 256 rows
+        order[part] = np.frombuffer(ranks, np.uint16)
+    return order.reshape(-1)
+
+
+def in_order(tokens: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """A sorted token set with the tokens of small buckets first."""
+    return tokens[np.argsort(order[bucket_of(tokens)], kind="stable")]
+
+
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """Parities of the number of tokens in each of 64 * SKETCH classes.
+
+    Two sketches differ in at most as many bits as the sets differ in tokens.
+    """
+    odd = np.bincount((mixed(tokens) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def lists(values: list[np.ndarray]) -> pa.Array:
     """Arrow lists of 64-bit integers."""
     offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
@@ -81,7 +142,7 @@ def lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
-def fingerprints(similarity: Similarity):
+def fingerprints(similarity: Similarity, order):
     """Arrow function: id and text to set size, set fingerprint and prefix tokens."""
 
     def run(batches):
@@ -90,24 +151,24 @@ def fingerprints(similarity: Similarity):
             for tokens in token_sets(batch.column(1), similarity.words):
                 sizes.append(len(tokens))
                 prints.append(f"{int(tokens.sum(dtype=np.uint64)):016x}{int(mixed(tokens).sum(dtype=np.uint64)):016x}")
-                prefixes.append(tokens[: similarity.prefix(len(tokens))] if len(tokens) else tokens)
+                prefixes.append(in_order(tokens, order.value)[: similarity.prefix(len(tokens))] if len(tokens) else tokens)
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.string()), lists(prefixes)], ["id", "size", "print", "prefix"])
 
     return run
 
 
-def full_sets(similarity: Similarity):
-    """Arrow function: id and text to the whole token set."""
+def full_sets(similarity: Similarity, order):
+    """Arrow function: id and text to the whole token set in the global order."""
 
     def run(batches):
         for batch in batches:
-            yield pa.record_batch([batch.column(0), lists(list(token_sets(batch.column(1), similarity.words)))], ["id", "tokens"])
+            yield pa.record_batch([batch.column(0), lists([in_order(tokens, order.value) for tokens in token_sets(batch.column(1), similarity.words)])], ["id", "tokens"])
 
     return run
 
 
 def combinations(similarity: Similarity):
-    """Arrow function: id and token set to the set's combination keys."""
+    """Arrow function: id and token set to the set's size, parity sketch and combination keys."""
     small, scale, least = similarity.small, similarity.scale, similarity.least
 
     def keys(tokens: np.ndarray) -> np.ndarray:
@@ -125,7 +186,7 @@ def combinations(similarity: Similarity):
     def run(batches):
         for batch in batches:
             sets = [np.asarray(tokens.values).view(np.uint64) for tokens in batch.column(1)]
-            yield pa.record_batch([batch.column(0), batch.column(1).value_lengths().cast(pa.int64()), lists([keys(s) for s in sets])], ["id", "size", "keys"])
+            yield pa.record_batch([batch.column(0), batch.column(1).value_lengths().cast(pa.int64()), lists([sketch(s) for s in sets]), lists([keys(s) for s in sets])], ["id", "size", "sketch", "keys"])
 
     return run
 
@@ -136,6 +197,12 @@ def alike_in_size(similarity: Similarity):
     return similarity.scale * smaller >= similarity.least * larger
 
 
+def may_be_similar(similarity: Similarity):
+    """Whether the parity sketches allow the similarity: they bound the number of tokens in only one set."""
+    differing = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH)), F.lit(0))
+    return (similarity.scale + similarity.least) * differing <= (similarity.scale - similarity.least) * (F.col("a_size") + F.col("b_size"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets are similar."""
     joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("left")), "a")
@@ -166,7 +233,8 @@ def similar_sets(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, size long, print string, prefix array<long>"
-    prints = stored(texts.mapInArrow(fingerprints(similarity), schema), "ngram_join")
+    order = docs.sparkSession.sparkContext.broadcast(token_order(texts, similarity))
+    prints = stored(texts.mapInArrow(fingerprints(similarity, order), schema), "ngram_join")
     classes = prints.where("size > 0").groupBy("print").agg(F.min("id").alias("rep"))
     members = stored(prints.where("size > 0").join(classes, "print").select("id", "size", "rep", F.when(F.col("id") == F.col("rep"), F.col("prefix")).alias("prefix")), "ngram_join")
     single = members.where("id = rep").dropDuplicates(["id"])
@@ -178,11 +246,11 @@ def similar_sets(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     rare = stored(rare, "ngram_join")
     frequent = postings.where(F.col("sets") > RARE).select("id")
     wanted = frequent.union(rare.select("a")).union(rare.select("b")).distinct()
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(full_sets(similarity), "id long, tokens array<long>")
+    sets = texts.join(wanted, "id", "left_semi").mapInArrow(full_sets(similarity, order), "id long, tokens array<long>")
     sets = stored(sets, "ngram_join")
 
     keyed = sets.join(frequent.distinct(), "id", "left_semi")
-    keyed = keyed.mapInArrow(combinations(similarity), "id long, size long, keys array<long>").select("id", "size", F.explode("keys").alias("key"))
+    keyed = keyed.mapInArrow(combinations(similarity), "id long, size long, sketch array<long>, keys array<long>").select("id", "size", "sketch", F.explode("keys").alias("key"))
     groups = keyed.groupBy("key").agg(F.count("*").alias("sets"), F.min("id").alias("first")).where("sets > 1")
     keyed = stored(keyed.join(groups, "key"), "ngram_join")
     few = pairs_sharing(keyed.where(F.col("sets") <= RARE), similarity)
@@ -192,12 +260,12 @@ def similar_sets(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     # Large groups: only members that the links so far leave apart still need comparing.
     large = keyed.where(F.col("sets") > RARE)
     parts = connected_components(links)
-    large = large.join(parts, large.id == parts.node, "left").select("key", "id", "size", "first", F.coalesce("component", "id").alias("part"))
+    large = large.join(parts, large.id == parts.node, "left").select("key", "id", "size", "sketch", "first", F.coalesce("component", "id").alias("part"))
     heads = large.where("id = first").select("key", F.col("part").alias("head"))
     large = stored(large.join(heads, "key"), "ngram_join")
-    outside = large.where("part <> head").select("key", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("part").alias("a_part"), F.col("head").alias("a_head"))
-    inside = large.select("key", F.col("id").alias("b"), F.col("size").alias("b_size"), F.col("part").alias("b_part"))
-    rest = outside.join(inside, "key").where("a_part <> b_part and (a < b or b_part = a_head)").where(alike_in_size(similarity))
+    outside = large.where("part <> head").select("key", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("sketch").alias("a_sketch"), F.col("part").alias("a_part"), F.col("head").alias("a_head"))
+    inside = large.select("key", F.col("id").alias("b"), F.col("size").alias("b_size"), F.col("sketch").alias("b_sketch"), F.col("part").alias("b_part"))
+    rest = outside.join(inside, "key").where("a_part <> b_part and (a < b or b_part = a_head)").where(alike_in_size(similarity) & may_be_similar(similarity))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return members, links.union(verified(rest, sets, similarity))
 
