@@ -55,8 +55,8 @@ class Similarity:
         return size + self.scale // (self.scale - self.least)
 
 
-def token_sets(texts: pa.Array, words: int):
-    """For each text its sorted distinct n-gram hashes; a shorter text is one n-gram, none has none."""
+def word_runs(texts: pa.Array, words: int):
+    """For slices of ``texts``: hashes of all n-grams (also across texts), of all words, and the texts' word counts."""
     for _, part in text_slices(texts.cast(pa.large_string()).fill_null("")):
         data, ends, counts = word_bytes(part)
         hashes = word_hashes(data, ends)
@@ -64,6 +64,12 @@ def token_sets(texts: pa.Array, words: int):
         for step in range(1, words):
             grams = grams[: len(hashes) - step] if len(hashes) > step else grams[:0]
             grams = mixed(grams) + hashes[step : step + len(grams)]
+        yield grams, hashes, counts
+
+
+def token_sets(texts: pa.Array, words: int):
+    """For each text its sorted distinct n-gram hashes; a shorter text is one n-gram, none has none."""
+    for grams, hashes, counts in word_runs(texts, words):
         for start, stop in zip(counts[:-1], counts[1:]):
             if stop - start >= words:
                 yield np.unique(grams[start : stop - words + 1])
@@ -86,21 +92,18 @@ def bucket_of(tokens: np.ndarray) -> np.ndarray:
 
 
 def token_order(texts: DataFrame, similarity: Similarity) -> np.ndarray:
-    """For each hash bucket a rank that grows with the number of tokens in it, over all ``texts`` (id, text)."""
+    """For each hash bucket a rank that grows with the number of n-grams in it, over all ``texts`` (id, text).
+
+    Repeats within a text and the few n-grams across two texts count too: any
+    order gives the same links, and a good one puts rare tokens first.
+    """
 
     def count(batches):
         total = None
         for batch in batches:
             total = np.zeros(BUCKETS, np.int64) if total is None else total
-            held, size = [], 0
-            for tokens in token_sets(batch.column(1), similarity.words):
-                held.append(bucket_of(tokens))
-                size += len(tokens)
-                if size > BUCKETS:
-                    total += np.bincount(np.concatenate(held), minlength=BUCKETS)
-                    held, size = [], 0
-            if held:
-                total += np.bincount(np.concatenate(held), minlength=BUCKETS)
+            for grams, _, _ in word_runs(batch.column(1), similarity.words):
+                total += np.bincount(bucket_of(grams), minlength=BUCKETS)
         if total is not None:
             for part, counts in enumerate(total.astype(np.uint32).reshape(-1, PART)):
                 yield pa.record_batch([pa.array([part]), pa.array([counts.tobytes()])], ["part", "counts"])
