@@ -88,6 +88,25 @@ def committed_runs(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def write_read_files(files: DataFrame, output: str, run_id: str) -> DataFrame:
+    """Record which feed files (file_name) a run reads; they count once the run commits."""
+    return write_table(files.select("file_name", F.lit(run_id).alias("run_id")), f"{run_folder(output, run_id)}/read_files")
+
+
+def committed_files(spark: SparkSession, output: str) -> DataFrame:
+    """Names of the feed files that committed runs of ``output`` recorded as read."""
+    none = spark.createDataFrame([], "file_name string")
+    if current_run(spark, output) is None:
+        return none
+    try:
+        recorded = spark.read.schema("file_name string, run_id string").parquet(f"{output.rstrip('/')}/{RUNS}/*/read_files")
+    except Exception as err:  # committed runs, but none that recorded its files
+        if "PATH_NOT_FOUND" in str(err):
+            return none
+        raise
+    return recorded.join(committed_runs(spark, output), "run_id", "left_semi").select("file_name").distinct()
+
+
 def current_run(spark: SparkSession, output: str) -> tuple[str, list[str]] | None:
     """The newest committed run and its artifacts, or None before the first commit."""
     try:

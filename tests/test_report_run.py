@@ -89,3 +89,14 @@ def test_per_file_runs_publish_only_good_files(spark, scratch):
     cleaned = spark.read.parquet(f"{folder}/cleaned_orders")
     assert {r.file_name for r in cleaned.select("file_name").distinct().collect()} == {"a.csv"}
     assert spark.read.parquet(f"{folder}/file_summary").count() == 1
+
+
+def test_a_second_resume_skips_the_files_already_published(spark, scratch, data_dir):
+    from orderlens.plans.run_jobs import resume_report_run
+
+    out = f"{scratch}/resumed"
+    sinks.commit(spark, out, "other", [])  # a run that recorded no files
+    first = resume_report_run(spark, f"{data_dir}/sf0.001", out).first()
+    second = resume_report_run(spark, f"{data_dir}/sf0.001", out).first()
+    assert first.outcome == second.outcome == "published"
+    assert first.total_orders > 0 and second.total_orders == 0
