@@ -1,8 +1,9 @@
 """Remove passages that repeat across documents, found by hashing runs of sentences.
 
 A span is a run of consecutive sentences, at least two, that holds at least
-``words`` words; one starts at every sentence.  Spans are hashed and joined over
-the whole corpus.  Every sentence under a span that an earlier document holds
+``words`` words.  The shortest one that starts at each sentence and the shortest
+one that ends there are hashed: together they cover every sentence of a longer
+run.  Spans are joined over the whole corpus.  Every sentence under a span that an earlier document holds
 (by id), or that occurs earlier in the same document, is removed.
 """
 
@@ -32,12 +33,16 @@ def sentence_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def spans(hashes: np.ndarray, sizes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end (exclusive) and hash of the shortest long enough run from every sentence on."""
+    """Start, end (exclusive) and hash of the shortest long enough runs from and up to every sentence, in text order."""
     through = np.concatenate([[0], np.cumsum(sizes)])
-    starts = np.arange(len(sizes))
-    ends = np.maximum(np.searchsorted(through, through[:-1] + words), starts + 2)
-    whole = (ends <= len(sizes)) & (sizes > 0)
-    starts, ends = starts[whole], ends[whole]
+    places = np.arange(len(sizes))
+    after = np.maximum(np.searchsorted(through, through[:-1] + words), places + 2)
+    before = np.minimum(np.searchsorted(through, through[1:] - words, "right") - 1, places - 1)
+    onward = (after <= len(sizes)) & (sizes > 0)
+    back = (before >= 0) & (sizes > 0)
+    back[back] = sizes[before[back]] > 0
+    runs = np.concatenate([np.stack([places, after], 1)[onward], np.stack([before, places + 1], 1)[back]])
+    starts, ends = np.unique(runs, axis=0).T
     found = np.zeros(len(starts), np.uint64)
     for step in range(int((ends - starts).max(initial=0))):
         inside = starts + step < ends
