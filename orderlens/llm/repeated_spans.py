@@ -3,7 +3,8 @@
 A span is a run of consecutive sentences, at least two, that holds at least
 ``words`` words.  The shortest one that starts at each sentence and the shortest
 one that ends there are hashed: together they cover every sentence of a longer
-run.  Spans are joined over the whole corpus.  Every sentence under a span that an earlier document holds
+run.  A sentence of ``ALONE`` words is also a span by itself, whatever surrounds
+it.  Spans are joined over the whole corpus.  Every sentence under a span that an earlier document holds
 (by id), or that occurs earlier in the same document, is removed.
 """
 
@@ -22,6 +23,7 @@ from orderlens.llm.common import documents, mixed, stored
 # A sentence runs to a full stop, question or exclamation mark before white space, or to a line end.
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?!\s|$)[^.!?\n]*)*(?:[.!?]+|\n|$)\s*")
 SHORTEST = 20
+ALONE = 50  # words of a sentence that is a span without its neighbours
 
 
 def sentence_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -33,7 +35,10 @@ def sentence_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def spans(hashes: np.ndarray, sizes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end (exclusive) and hash of the shortest long enough runs from and up to every sentence, in text order."""
+    """Start, end (exclusive) and hash of the shortest long enough runs from and up to every sentence, and of long sentences.
+
+    Spans are in text order, each listed once.
+    """
     through = np.concatenate([[0], np.cumsum(sizes)])
     places = np.arange(len(sizes))
     after = np.maximum(np.searchsorted(through, through[:-1] + words), places + 2)
@@ -41,7 +46,8 @@ def spans(hashes: np.ndarray, sizes: np.ndarray, words: int) -> tuple[np.ndarray
     onward = (after <= len(sizes)) & (sizes > 0)
     back = (before >= 0) & (sizes > 0)
     back[back] = sizes[before[back]] > 0
-    runs = np.concatenate([np.stack([places, after], 1)[onward], np.stack([before, places + 1], 1)[back]])
+    alone = sizes >= max(words, ALONE)
+    runs = np.concatenate([np.stack([places, after], 1)[onward], np.stack([before, places + 1], 1)[back], np.stack([places, places + 1], 1)[alone]])
     starts, ends = np.unique(runs, axis=0).T
     found = np.zeros(len(starts), np.uint64)
     for step in range(int((ends - starts).max(initial=0))):
