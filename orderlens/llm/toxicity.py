@@ -1,7 +1,7 @@
 """Toxicity scores from compression distances between two zstandard dictionaries.
 
 One dictionary holds ordinary text, the other what sets toxic text apart.  Each
-word of a document is a window: written out as its overlapping four-letter
+run of letters in a document is a window, whatever signs surround it: written out as its overlapping four-letter
 pieces, it is compressed with either dictionary.  A window that the toxic
 dictionary compresses much better points to toxic text, also when only the stem
 of a word is shared.  A document's largest distances give its score, with
@@ -10,6 +10,7 @@ thresholds calibrated on labelled documents that neither dictionary has seen.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.common import documents, stored, text_slices, word_array, word_bytes
 from orderlens.sources.tables import read_table
 
-SHORTEST = 4  # letters of a word that can be a window
+SHORTEST = 4  # letters of a run that can be a window
 PIECE = 4  # letters of the pieces a window is written in
 ORDINARY_WORDS = 60_000  # most frequent ordinary words, samples of the ordinary dictionary
 ORDINARY_BYTES = 65_536
@@ -32,10 +33,35 @@ LARGEST = 5  # distances of a document that enter its score
 LABELLED = 20_000  # labelled documents to learn from at most
 
 
-def letters(word: bytes) -> str:
-    """The word without full stops and commas around it; empty unless it is a long enough run of letters."""
-    text = word.decode().strip(".,")
-    return text if len(text) >= SHORTEST and text.isalpha() else ""
+LETTERS = re.compile(rf"[^\W\d_]{{{SHORTEST},}}")
+
+
+def letters(word: bytes) -> list[str]:
+    """The long enough runs of letters in a word."""
+    return LETTERS.findall(word.decode())
+
+
+def text_runs(texts: pa.Array, runs_of) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs that ``runs_of`` finds in the words of ``texts``, and which text holds which.
+
+    Returns the runs, the text and the run of each pair (a repeated run counts
+    once in a text), and the number of words of each text.
+    """
+    data, ends, counts = word_bytes(texts)
+    words = word_array(data, ends).dictionary_encode()
+    index = words.indices.to_numpy()
+    held = [runs_of(word) for word in words.dictionary.to_pylist()]
+    sizes = np.fromiter(map(len, held), np.int64, len(held))
+    numbers: dict[str, int] = {}
+    flat = np.array([numbers.setdefault(run, len(numbers)) for runs in held for run in runs], np.int64)
+    at = np.flatnonzero(sizes[index] > 0)
+    text, word = np.searchsorted(counts, at, "right") - 1, index[at]
+    times = sizes[word]
+    step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    run = flat[np.repeat((np.cumsum(sizes) - sizes)[word], times) + step]
+    size = max(1, len(numbers))
+    pairs = np.unique(np.repeat(text, times) * size + run)
+    return list(numbers), pairs // size, pairs % size, np.diff(counts)
 
 
 def window(word: str) -> bytes:
@@ -63,44 +89,39 @@ class ToxicityModel:
 
 
 class Distances:
-    """Distance of single words between the two dictionaries, remembered within a task."""
+    """Distance of runs of letters between the two dictionaries, remembered within a task."""
 
     def __init__(self, model: ToxicityModel):
         plain = {"write_content_size": False, "write_checksum": False, "write_dict_id": False}
         kinds = ((model.ordinary, zstandard.DICT_TYPE_AUTO), (model.toxic, zstandard.DICT_TYPE_RAWCONTENT))
         held = [zstandard.ZstdCompressionDict(content, dict_type=kind) if content else None for content, kind in kinds]
         self.ordinary, self.toxic = (zstandard.ZstdCompressor(level=3, dict_data=d, **plain).compress for d in held)
-        self.known: dict[bytes, int] = {}
+        self.known: dict[str, int] = {}
 
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        if len(self.known) > 1_000_000:
-            self.known.clear()
-        return np.fromiter(map(self.one, words), np.int64, len(words))
-
-    def one(self, word: bytes) -> int:
-        distance = self.known.get(word)
+    def __call__(self, run: str) -> int:
+        distance = self.known.get(run)
         if distance is None:
-            text = window(found) if (found := letters(word)) else b""
-            distance = self.known[word] = max(0, len(self.ordinary(text)) - len(self.toxic(text))) if text else 0
+            if len(self.known) > 1_000_000:
+                self.known.clear()
+            text = window(run)
+            distance = self.known[run] = max(0, len(self.ordinary(text)) - len(self.toxic(text)))
         return distance
 
+    def telling(self, word: bytes) -> list[str]:
+        """The runs of letters in a word that the toxic dictionary compresses better."""
+        return [run for run in letters(word) if self(run)]
+
 
 def text_features(texts: pa.Array, distances: Distances) -> np.ndarray:
-    """Per text: its largest word distances, their sum, and the logarithm of its words."""
-    data, ends, counts = word_bytes(texts)
-    words = word_array(data, ends).dictionary_encode()
-    index = words.indices.to_numpy()
-    far = distances(words.dictionary.to_pylist())
-    at = np.flatnonzero(far[index] > 0)
-    text = np.searchsorted(counts, at, "right") - 1
-    pairs = np.unique(text * len(far) + index[at])  # a repeated word counts once
-    text, value = pairs // max(1, len(far)), far[pairs % max(1, len(far))]
+    """Per text: its largest distances, their sum, and the logarithm of its words."""
+    runs, text, run, sizes = text_runs(texts, distances.telling)
+    value = np.array([distances(r) for r in runs], np.int64)[run]
     order = np.lexsort((-value, text))
     text, value = text[order], value[order]
     rank = np.arange(len(text)) - np.searchsorted(text, text)
     top = np.zeros((len(texts), LARGEST))
     top[text[rank < LARGEST], rank[rank < LARGEST]] = value[rank < LARGEST]
-    return np.c_[top, top[:, :3].sum(axis=1), np.log1p(np.diff(counts))]
+    return np.c_[top, top[:, :3].sum(axis=1), np.log1p(sizes)]
 
 
 def features_of(rows: DataFrame, model: ToxicityModel, finish, schema: str) -> DataFrame:
@@ -116,18 +137,13 @@ def features_of(rows: DataFrame, model: ToxicityModel, finish, schema: str) -> D
 
 
 def word_documents(batches):
-    """Number of toxic and of ordinary documents that hold each word, per batch of (text, toxic)."""
+    """Number of toxic and of ordinary documents that hold each run of letters, per batch of (text, toxic)."""
     for batch in batches:
         for start, part in text_slices(batch.column(0).cast(pa.large_string()).fill_null("")):
-            data, ends, counts = word_bytes(part)
-            words = word_array(data, ends).dictionary_encode()
-            text = np.repeat(np.arange(len(part)), np.diff(counts))
-            size = max(1, len(words.dictionary))
-            pairs = np.unique(text * size + words.indices.to_numpy())
-            toxic = batch.column(1).slice(start, len(part)).to_numpy()[pairs // size]
-            index = pairs % size
-            tables = [np.bincount(index[toxic == kind], minlength=size)[: len(words.dictionary)] for kind in (1, 0)]
-            yield pa.record_batch([pa.array([letters(w) for w in words.dictionary.to_pylist()]), *map(pa.array, tables)], ["word", "toxic", "ordinary"])
+            runs, text, run, _ = text_runs(part, letters)
+            toxic = batch.column(1).slice(start, len(part)).to_numpy()[text]
+            tables = [np.bincount(run[toxic == kind], minlength=len(runs)) for kind in (1, 0)]
+            yield pa.record_batch([pa.array(runs, pa.string()), *map(pa.array, tables)], ["word", "toxic", "ordinary"])
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
@@ -139,7 +155,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     shares = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     total = sum(shares.values())
     seen = labelled.where("part < 2").select("text", "toxic").mapInArrow(word_documents, "word string, toxic long, ordinary long")
-    words = stored(seen.where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "toxicity")
+    words = stored(seen.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "toxicity")
     rate = TIMES * shares.get(1, 0) / max(1, shares.get(0, 0))
     telling = (F.col("toxic") >= SEEN) & (F.col("toxic") >= rate * F.col("ordinary"))
     framed = F.concat(F.lit("^"), "word", F.lit("$"))
