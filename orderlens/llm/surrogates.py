@@ -30,7 +30,7 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A cheap test that every text with an entity passes.
-HINT = f"@|\\d{{3}}|\\d\\.\\d|AKIA|password=|token = |{TITLES}\\p{{Lu}}"
+HINT = f"@|\\+\\d|\\d[ -]?\\d[ -]?\\d|\\d\\.\\d|AKIA|password=|token = |{TITLES}\\p{{Lu}}"
 
 LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Given names and syllables of family names, by script.
