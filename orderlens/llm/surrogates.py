@@ -4,7 +4,9 @@ Detected entities are listed once for the whole corpus.  A keyed hash gives
 each a surrogate: digits for digits, letters for letters, names for names of the
 same gender and script.  An entity has one surrogate everywhere, so mentions
 still refer to the same thing; entities whose surrogate is taken, or is itself
-an entity of the corpus, draw again.  Everything runs as built-in expressions.
+an entity of the corpus, draw again.  Within a document, the given and family
+names of a titled person are replaced wherever they stand alone, too.
+Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from orderlens.llm.common import documents, stored
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|г-н"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа"
 TITLES = f"(?:{MALE_TITLES}|{FEMALE_TITLES}|Dr)\\.? "
-NAME = "\\p{Lu}[\\p{L}'’-]{1,40}+"
+# Ends before a possessive 's and before a sign that no letter follows.
+NAME = "\\p{Lu}(?:\\p{L}|(?!['’]s(?!\\p{L}))['’-](?=\\p{L})){1,40}+"
 
 # What counts as personal data; earlier patterns win where two could start at the same place.
 PATTERNS = {
@@ -157,6 +160,26 @@ def surrogate_map(values: DataFrame, key: str) -> DataFrame:
     return resolve(entities.join(families, "family", "left"), draw).select("value", "kind", "surrogate")
 
 
+def name_parts(values: Column, surrogates: Column) -> Column:
+    """(name, other) for each given and family name among a text's ``values``, the longest first.
+
+    A name that several persons of the text share goes with the first of them.
+    """
+
+    def parts(value: Column, surrogate: Column) -> Column:
+        real, other = (F.split(F.regexp_replace(x, f"^{TITLES}", ""), " ") for x in (value, surrogate))
+        pairs = F.zip_with(real, other, lambda name, new: F.struct((-F.length(name)).alias("size"), name.alias("name"), new.alias("other")))
+        return F.when(value.rlike(f"^{PATTERNS['name']}$"), pairs).otherwise(F.slice(pairs, 1, 0))
+
+    found = F.flatten(F.zip_with(values, surrogates, parts))
+    return F.array_sort(F.filter(found, lambda part, i: F.array_position(found.getField("name"), part.getField("name")) == i + 1))
+
+
+def filled(gaps: Column, values: Column) -> Column:
+    """``gaps`` joined, with one of ``values`` in between each."""
+    return F.array_join(F.zip_with(gaps, values, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+
+
 def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced, plus ``n_replaced``.
 
@@ -171,9 +194,19 @@ def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     known = surrogate_map(spans.select("value"), key)
     replaced = spans.join(known.select("value", "surrogate"), "value")
     replaced = replaced.groupBy("_key").agg(F.array_sort(F.collect_set(F.struct("place", "surrogate"))).getField("surrogate").alias("_new"))
-    gaps = F.split(text, ANY, -1)
-    rebuilt = F.array_join(F.zip_with(gaps, "_new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    changed = touched.join(replaced, "_key").withColumn(text_col, rebuilt).withColumn("n_replaced", F.size("_found"))
+    changed = touched.join(replaced, "_key").withColumn("_gaps", F.split(text, ANY, -1)).withColumn("_names", name_parts(F.col("_found"), F.col("_new")))
+    names = F.col("_names.name")
+    alone = F.concat(F.lit("(?<!\\p{L})(?:"), F.array_join(names, "|"), F.lit(")(?!\\p{L})"))
+    changed = changed.withColumn("_alone", F.when(F.size("_names") > 0, alone).otherwise("(?!)"))  # (?!) is found nowhere
+    mentions = F.transform("_gaps", lambda gap: F.regexp_extract_all(gap, F.col("_alone"), F.lit(0)))
+    changed = changed.withColumn("_mentions", mentions)
+
+    def renamed(gap: Column, found: Column) -> Column:
+        others = F.transform(found, lambda name: F.element_at(F.col("_names.other"), F.array_position(names, name).cast("int")))
+        return F.when(F.size(found) > 0, filled(F.split(gap, F.col("_alone"), -1), others)).otherwise(gap)
+
+    rebuilt = filled(F.zip_with("_gaps", "_mentions", renamed), F.col("_new"))
+    changed = changed.withColumn(text_col, rebuilt).withColumn("n_replaced", F.size("_found") + F.size(F.flatten("_mentions")))
     same = marked.where(F.size("_found") == 0).withColumn("n_replaced", F.lit(0))
     columns = [*docs.columns, "n_replaced"]
     return same.select(*columns).union(changed.select(*columns))
