@@ -5,8 +5,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal numeral: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Decimal numerals that need at most eighteen decimals, and those with an exponent.
+PLAIN_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]{0,18}0*)?|\.[0-9]{1,18}0*)$"
+EXPONENT_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"
 
 PARSED_DECIMAL = "decimal(38,18)"
 PRICE_DECIMAL = "decimal(18,2)"
@@ -17,22 +18,27 @@ _CENT = Decimal("0.01")
 def parse_decimal(trimmed: Column) -> Column:
     """Exact value of a finite decimal numeral that fits decimal(38,18), else null.
 
-    Words, ``inf``, ``NaN``, ``1d``, thousands separators and currency signs
-    are refused by the numeral pattern before the cast, so only plain numbers
-    pass; the cast itself refuses values too large for the type.  A value
-    that needs more than eighteen decimals would be rounded, so it is null.
+    ``5.`` and ``.5`` are numbers.  Words, ``inf``, ``NaN``, ``1d``, thousands
+    separators and currency signs are refused by the patterns before the cast,
+    and the cast refuses values too large for the type.  A value that needs more
+    than eighteen decimals would be rounded, so it is null.  Exponents are rare:
+    their longer rule names the text once, which keeps plans short where filters
+    repeat this expression.
     """
-    return F.when(trimmed.rlike(DECIMAL_NUMERAL) & _fits_scale(trimmed), trimmed.try_cast(PARSED_DECIMAL))
+    with_exponent = F.transform(F.array(trimmed), _parse_exponent).getItem(0)
+    return F.when(trimmed.rlike(PLAIN_NUMERAL), trimmed.try_cast(PARSED_DECIMAL)).when(
+        trimmed.rlike(EXPONENT_NUMERAL), with_exponent
+    )
 
 
-def _fits_scale(numeral: Column) -> Column:
-    """Whether a numeral needs at most eighteen decimals once trailing zeros are gone."""
-    fraction = F.regexp_extract(numeral, r"\.([0-9]*?)0*(?:[eE]|$)", 1)
-    zeros = F.length(F.regexp_extract(numeral, r"^[+-]?[0-9]*?(0*)(?:\.0*)?(?:[eE]|$)", 1))
-    exponent = F.regexp_extract(numeral, r"[eE]([+-]?[0-9]+)$", 1)
-    shift = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int"))
-    needed = F.when(fraction != "", F.length(fraction) - shift).otherwise(-zeros - shift)
-    return numeral.rlike(r"^[+-]?0+(\.0+)?([eE]|$)") | F.coalesce(needed <= 18, F.lit(False))
+def _parse_exponent(numeral: Column) -> Column:
+    """Value of a numeral with an exponent, by the decimals it needs once trailing zeros are gone."""
+    fraction = F.regexp_extract(numeral, r"\.([0-9]*?)0*[eE]", 1)
+    zeros = F.length(F.regexp_extract(numeral, r"^[+-]?[0-9]*?(0*)\.?0*[eE]", 1))
+    exponent = F.regexp_extract(numeral, r"[eE](.+)$", 1).try_cast("int").cast("long")
+    needed = F.when(fraction != "", F.length(fraction)).otherwise(-zeros) - exponent
+    is_zero = numeral.rlike(r"^[+-]?[0.]+[eE]")
+    return F.when(is_zero, F.lit(0).cast(PARSED_DECIMAL)).when(needed <= 18, numeral.try_cast(PARSED_DECIMAL))
 
 
 def whole_long(value: Column) -> Column:

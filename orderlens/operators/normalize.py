@@ -36,24 +36,6 @@ def as_text(df: DataFrame, columns=CONTENT_COLUMNS) -> DataFrame:
     return out
 
 
-def normalized_values(raw: dict[str, Column]) -> dict[str, Column]:
-    """Normalized columns from null-token-cleaned raw values.
-
-    The ten order columns are trimmed (blank becomes null); status is
-    lower-cased; the date, quantity and price are parsed exactly.  The two
-    extra columns pass through untrimmed.
-    """
-    trimmed = {name: trim_blank(raw[name]) for name in REQUIRED_COLUMNS}
-    out = dict(trimmed)
-    out["status"] = F.lower(trimmed["status"])
-    out["order_date"] = parse_order_date(trimmed["order_date"])
-    out["quantity"] = parse_decimal(trimmed["quantity"])
-    out["unit_price"] = parse_decimal(trimmed["unit_price"])
-    for name in EXTRA_COLUMNS:
-        out[name] = raw[name]
-    return out
-
-
 def raw_lines(feed: DataFrame, tokens=NULL_TOKENS, keep=POSITION_COLUMNS) -> DataFrame:
     """Position columns plus ``raw``, the content as sent after null tokens.
 
@@ -67,32 +49,43 @@ def raw_lines(feed: DataFrame, tokens=NULL_TOKENS, keep=POSITION_COLUMNS) -> Dat
     return text.select(*carried, F.struct(*[raw[name].alias(name) for name in CONTENT_COLUMNS]).alias("raw"))
 
 
-def with_normalized(lines: DataFrame) -> DataFrame:
-    """Add the twelve normalized content columns computed from ``raw``.
+def _normalized(lines: DataFrame, others: list[Column], raw: dict[str, Column]) -> DataFrame:
+    """``others`` plus the twelve normalized content columns computed from ``raw``.
 
     Two projections: the trimmed texts first, then the parsed values, so each
     trimmed value is computed once even though the date parser reads it for
     every accepted layout.
     """
-    others = [F.col(c) for c in lines.columns if c not in CONTENT_COLUMNS]
     trimmed = lines.select(
         *others,
-        *[trim_blank(F.col(f"raw.{name}")).alias(f"_t_{name}") for name in REQUIRED_COLUMNS],
+        *[trim_blank(raw[name]).alias(f"_t_{name}") for name in REQUIRED_COLUMNS],
+        *[raw[name].alias(f"_t_{name}") for name in EXTRA_COLUMNS],
     )
-    t = {name: F.col(f"_t_{name}") for name in REQUIRED_COLUMNS}
-    values = dict(t)
-    values["status"] = F.lower(t["status"])
-    values["order_date"] = parse_order_date(t["order_date"])
-    values["quantity"] = parse_decimal(t["quantity"])
-    values["unit_price"] = parse_decimal(t["unit_price"])
-    for name in EXTRA_COLUMNS:
-        values[name] = F.col(f"raw.{name}")
-    return trimmed.select(*others, *[values[name].alias(name) for name in CONTENT_COLUMNS])
+    values = {name: F.col(f"_t_{name}") for name in CONTENT_COLUMNS}
+    values["status"] = F.lower(values["status"])
+    values["order_date"] = parse_order_date(values["order_date"])
+    values["quantity"] = parse_decimal(values["quantity"])
+    values["unit_price"] = parse_decimal(values["unit_price"])
+    kept = [F.col(c) for c in trimmed.columns if not c.startswith("_t_")]
+    return trimmed.select(*kept, *[values[name].alias(name) for name in CONTENT_COLUMNS])
+
+
+def with_normalized(lines: DataFrame) -> DataFrame:
+    """Add the twelve normalized content columns computed from ``raw``."""
+    others = [F.col(c) for c in lines.columns if c not in CONTENT_COLUMNS]
+    return _normalized(lines, others, {name: F.col(f"raw.{name}") for name in CONTENT_COLUMNS})
 
 
 def normalize_lines(feed: DataFrame, tokens=NULL_TOKENS, keep=POSITION_COLUMNS) -> DataFrame:
-    """Normalized feed lines plus ``raw`` (see ``raw_lines``)."""
-    return with_normalized(raw_lines(feed, tokens, keep))
+    """Normalized feed lines plus ``raw`` (see ``raw_lines``).
+
+    The normalized columns don't depend on ``raw``, so a job that never looks
+    at the raw content doesn't build it.
+    """
+    text = as_text(feed)
+    raw = {name: null_token(F.col(name), tokens) for name in CONTENT_COLUMNS}
+    whole = F.struct(*[raw[name].alias(name) for name in CONTENT_COLUMNS]).alias("raw")
+    return _normalized(text, [*[F.col(c) for c in keep if c in text.columns], whole], raw)
 
 
 def normalized_orders(feed: DataFrame, tokens=NULL_TOKENS) -> DataFrame:

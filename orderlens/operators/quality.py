@@ -2,26 +2,24 @@
 
 Rules are evaluated on every line, so one line can collect several reasons.
 "Earlier" means a smaller ordering column (``line_id`` for a feed).  The two
-duplicate rules need the first line of each key; that is computed as a
-grouped minimum (partially aggregated before the shuffle, so a key that
-holds a large share of all lines costs one row per map task) joined back to
-the lines on the key.  Adaptive execution splits a hot key's partition on
-the large side of that join, so no single task receives a whole hot group.
+duplicate rules need the first line of each key; that is a grouped minimum
+(partially aggregated before the shuffle, so a key that holds a large share of
+all lines costs one row per map task).  Only keys that several lines share are
+joined back, and adaptive execution splits a hot key's partition on the large
+side of that join, so no single task receives a whole hot group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import PRICE_DECIMAL, round_to_cents, whole_long
 from orderlens.functions.text import trim_blank
-from orderlens.operators.normalize import with_normalized
-from orderlens.schema import CONTENT_COLUMNS, SUPPORTED_STATUSES
+from orderlens.schema import CONTENT_COLUMNS, REQUIRED_COLUMNS, SUPPORTED_STATUSES
 
 # Reason codes in the order they are listed on a line.
 RULES = (
@@ -83,42 +81,42 @@ def line_rule_flags(supported_statuses: Sequence[str] = SUPPORTED_STATUSES) -> d
     return {name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()}
 
 
-def _id_join_key(order_id: Column, order: Column) -> Column:
-    """Join key for the first-line-of-id lookup that is never null.
+def passes_line_rules(supported_statuses: Sequence[str] = SUPPORTED_STATUSES) -> Column:
+    """True for a line that breaks none of the twelve single-line rules.
 
-    Lines without an id get a key of their own that matches nothing, so they
-    do not all meet in one shuffle partition.
+    One CASE rather than twelve conditions: the optimizer derives constraints
+    from every separate condition of a filter and restates each of them for
+    every column computed later, which takes minutes on long plans.
     """
-    return F.when(order_id.isNull(), F.concat(F.lit("\u0000"), order.cast("string"))).otherwise(
-        F.concat(F.lit("\u0001"), order_id)
-    )
+    broken = list(line_rule_flags(supported_statuses).values())
+    return reduce(lambda case, flag: case.when(flag, F.lit(False)), broken[1:], F.when(broken[0], F.lit(False))).otherwise(F.lit(True))
 
 
-def first_lines(lines: DataFrame, scope: Sequence[str] = (), order: str = "line_id") -> DataFrame:
-    """Add ``first_row_line`` and ``first_id_line``: the earliest line with the same
-    raw content, and with the same non-null order id, within ``scope``.
+def with_values_once(lines: DataFrame) -> DataFrame:
+    """``lines`` with its order columns held as finished values.
 
-    Only ``raw``, the scope and the position columns travel through the two
-    joins; normalized values are derived from ``raw`` afterwards.
+    Spark moves a filter on computed columns below their projection and then
+    computes every value again for each condition.  It doesn't move filters
+    below a generator, so values that pass through one are computed once.
     """
-    scope = list(scope)
-    o = F.col(order)
-    order_id = trim_blank(F.col("raw.order_id"))
-    base = lines.drop(*[c for c in CONTENT_COLUMNS if c in lines.columns])
-    first_row = base.groupBy(*scope, "raw").agg(F.min(o).alias("first_row_line"))
-    first_id = (
-        base.select(*scope, o.alias("_o"), order_id.alias("_order_id"))
-        .where(F.col("_order_id").isNotNull())
-        .groupBy(*scope, "_order_id")
-        .agg(F.min("_o").alias("first_id_line"))
-        .select(*scope, _id_join_key(F.col("_order_id"), F.lit(None)).alias("_id_key"), "first_id_line")
-    )
-    keyed = base.withColumn("_id_key", _id_join_key(order_id, o))
-    return (
-        keyed.join(first_row, [*scope, "raw"], "left")
-        .join(first_id, [*scope, "_id_key"], "left")
-        .drop("_id_key")
-    )
+    others = [c for c in lines.columns if c not in REQUIRED_COLUMNS]
+    return lines.select(*others, F.inline(F.array(F.struct(*REQUIRED_COLUMNS))))
+
+
+def content_digest(raw: Column) -> Column:
+    """SHA-256 of a line's raw content; lines share it when all twelve values are equal, nulls included."""
+    return F.coalesce(F.sha2(F.to_json(raw).cast("binary"), 256), F.lit(""))
+
+
+def id_key(order_id: Column, order: Column) -> Column:
+    """The order id as a join key; lines without one get a key of their own, so they never meet in one task."""
+    return F.coalesce(F.concat(F.lit("i"), order_id), F.concat(F.lit("-"), order.cast("string")), F.lit(""))
+
+
+def first_of_repeats(lines: DataFrame, key: Column, name: str, scope: Sequence[str], order: str) -> DataFrame:
+    """The first line of every key that several lines share: scope, ``_<name>`` and ``<name>_line``."""
+    keyed = lines.groupBy(*scope, key.alias(f"_{name}"))
+    return keyed.agg(F.min(order).alias(f"{name}_line"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
 
 
 def tag_lines(
@@ -129,25 +127,25 @@ def tag_lines(
 ) -> DataFrame:
     """Normalized lines with one boolean column per rule, ``reasons`` and ``accepted``.
 
-    ``lines`` needs ``raw`` and ``order``; normalized columns, if present,
-    are recomputed from ``raw`` after the duplicate joins.  ``scope`` limits
-    the duplicate rules to lines sharing those columns (for example
-    ``file_name`` when every file is its own input).
+    ``lines`` comes from ``normalize_lines``.  ``scope`` limits the duplicate
+    rules to lines sharing those columns (for example ``file_name`` when every
+    file is its own input).  The single-line rules are decided before the lines
+    meet the repeated keys, so a caller that only reads verdicts moves no text.
     """
     o = F.col(order)
-    with_first = with_normalized(first_lines(lines, scope, order))
-    flags = line_rule_flags(supported_statuses)
-    flags["duplicate_row"] = F.coalesce(o > F.col("first_row_line"), F.lit(False))
-    flags["duplicate_order_id"] = F.coalesce(
-        F.col("order_id").isNotNull() & (o > F.col("first_id_line")), F.lit(False)
-    )
+    digest, key = content_digest(F.col("raw")), id_key(F.col("order_id"), o)
+    copies = first_of_repeats(lines, digest, "row", scope, order)
+    ids = first_of_repeats(lines.where("order_id is not null"), key, "id", scope, order)
+    flagged = with_values_once(lines.withColumn("_row", digest))
+    flagged = flagged.select("*", key.alias("_id"), *[flag.alias(r) for r, flag in line_rule_flags(supported_statuses).items()])
+    joined = flagged.join(copies, [*scope, "_row"], "left").join(ids, [*scope, "_id"], "left")
+    repeated = {
+        "duplicate_row": F.coalesce(o > F.col("row_line"), F.lit(False)),
+        "duplicate_order_id": F.coalesce(o > F.col("id_line"), F.lit(False)),
+    }
+    tagged = joined.select(*lines.columns, *[repeated[r].alias(r) if r in repeated else r for r in RULES])
     reasons = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]))
-    return (
-        with_first.select("*", *[flags[r].alias(r) for r in RULES])
-        .drop("first_row_line", "first_id_line")
-        .withColumn("reasons", reasons)
-        .withColumn("accepted", F.size("reasons") == 0)
-    )
+    return tagged.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
 
 
 def rule_flags(tagged: DataFrame) -> DataFrame:
@@ -187,7 +185,7 @@ def accepted_only(
     """
     ids = lines.where(F.col("order_id").isNotNull())
     firsts = ids.groupBy(*scope, "order_id").agg(F.min(order).alias("_first"))
-    valid = lines.where(~reduce(or_, line_rule_flags(supported_statuses).values()))
+    valid = with_values_once(lines).where(passes_line_rules(supported_statuses))
     chosen = valid.join(firsts, [*scope, "order_id"]).where(F.col(order) == F.col("_first"))
     return typed_orders(chosen.drop("_first"))
 
@@ -220,11 +218,7 @@ def first_valid_accepted(
     rules; each order id goes to its earliest candidate, so an invalid
     earlier line no longer blocks a later valid one.
     """
-    flags = line_rule_flags(supported_statuses)
-    ok = F.lit(True)
-    for flag in flags.values():
-        ok = ok & ~flag
-    candidates = lines.where(ok)
+    candidates = with_values_once(lines).where(passes_line_rules(supported_statuses))
     firsts = candidates.groupBy(*scope, "order_id").agg(F.min(order).alias("_first"))
     chosen = candidates.join(firsts, [*scope, "order_id"]).where(F.col(order) == F.col("_first"))
     return typed_orders(chosen.drop("_first"))
@@ -266,23 +260,3 @@ def quality_rates(tagged: DataFrame) -> DataFrame:
         rate_half_up(F.col("valid_records"), F.col("total_records")).alias("acceptance_rate"),
         rate_half_up(F.col("invalid_records"), F.col("total_records")).alias("rejection_rate"),
     )
-
-
-def quality_gate(tagged: DataFrame, max_rejection_rate: float = 0.0) -> DataFrame:
-    """Pass when rejected lines are at most ``max_rejection_rate`` of all lines.
-
-    Compared on counts in exact decimal arithmetic, not on a rounded rate.
-    """
-    limit = F.lit(str(max_rejection_rate)).cast("decimal(38,18)")
-    counts = record_counts(tagged)
-    passed = F.col("invalid_records").cast("decimal(38,0)") <= limit * F.col("total_records").cast(
-        "decimal(38,0)"
-    )
-    return counts.select(
-        F.lit(float(max_rejection_rate)).alias("max_rejection_rate"),
-        "total_records",
-        "invalid_records",
-        passed.alias("passed"),
-        F.when(passed, F.lit(0)).otherwise(F.lit(1)).cast("int").alias("exit_code"),
-    )
-

@@ -30,7 +30,7 @@ def rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 def accepted_orders(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Lines breaking no rule, fully typed, written as the cleaned-orders table."""
-    accepted = quality.accepted_orders(tagged_feed(spark, root))
+    accepted = quality.accepted_only(feed_lines(spark, root)).select(*quality.ACCEPTED_COLUMNS)
     return write_table(accepted, output or scratch_path(spark, "accepted_orders"))
 
 
@@ -61,11 +61,6 @@ def quality_rates(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_rates(tagged_feed(spark, root))
 
 
-def quality_gate(spark: SparkSession, root: str, max_rejection_rate: float = 0.0) -> DataFrame:
-    """Strict quality gate on the whole feed."""
-    return quality.quality_gate(tagged_feed(spark, root), max_rejection_rate)
-
-
 def priced_orders(spark: SparkSession, root: str) -> DataFrame:
     """Accepted orders priced in exact cents."""
     from orderlens.plans.feed import priced_feed

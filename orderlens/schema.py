@@ -20,9 +20,6 @@ EXTRA_COLUMNS = ("sales_channel", "note")
 ORDER_COLUMNS = REQUIRED_COLUMNS
 CONTENT_COLUMNS = REQUIRED_COLUMNS + EXTRA_COLUMNS
 
-# Text columns that are trimmed and must be present on an accepted line.
-TEXT_COLUMNS = ("order_id", "customer_id", "product_id", "product_name", "category", "country")
-
 # Default status sets: accepted statuses, and those that count as recognized revenue.
 SUPPORTED_STATUSES = ("pending", "completed", "shipped", "cancelled")
 REVENUE_STATUSES = ("completed", "shipped")

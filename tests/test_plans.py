@@ -18,3 +18,10 @@ def test_value_audit_reads_one_column(spark, data_dir):
     df = audit_jobs.parsed_quantities(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df)
     assert "ReadSchema: struct<quantity:string>" in plan
+
+
+def test_long_jobs_keep_short_plans(spark, data_dir):
+    """Values are computed once, however many conditions and later columns use them."""
+    df = summary_jobs.top_customers_per_month(spark, os.path.join(data_dir, "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") < 60

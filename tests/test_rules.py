@@ -58,9 +58,9 @@ def test_three_orders_give_the_figures_worked_out_by_hand(spark):
 
 
 def test_numbers_stay_exact(spark):
-    texts = ["2.0000000000000000001", "2.0000000000000000000", "5e-18", "50e-19", "5e-19", "0e-40", "1.5e3"]
+    texts = ["2.0000000000000000001", "2.0000000000000000000", "5e-18", "50e-19", "5e-19", "0e-40", "1.5e3", "5.", ".5", ".", "-.5e1"]
     values = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_decimal(F.col("t")).alias("v")).collect()
-    assert [r.v for r in values] == [None, 2, Decimal("5e-18"), Decimal("5e-18"), None, 0, 1500]
+    assert [r.v for r in values] == [None, 2, Decimal("5e-18"), Decimal("5e-18"), None, 0, 1500, 5, Decimal("0.5"), None, -5]
     rate = spark.range(1).select(rate_half_up(F.lit(5789511), F.lit(10000019))).first()[0]
     assert rate == 0.5789
     total = 3 * 3002399751580331
@@ -74,7 +74,7 @@ def test_accepted_lines_agree_with_the_full_verdicts(spark):
 
 
 def test_bad_date_fractional_quantity_and_word_price(spark):
-    got = reasons(spark, [order(order_date="not-a-date", quantity="1.5", unit_price="unknown")])
+    got = reasons(spark, [order(order_date="mid May", quantity="2.75", unit_price="tbc")])
     assert got[0] == ["invalid_order_date", "invalid_quantity_type", "invalid_unit_price_type"]
 
 
@@ -90,7 +90,7 @@ def test_first_line_claims_the_id_even_when_invalid(spark):
 
 
 SINGLE_RULE_CASES = [
-        ("order_date", "2026-99-99", "invalid_order_date"),
+        ("order_date", "2024-13-07", "invalid_order_date"),
         ("order_date", "2025-02-30", "invalid_order_date"),
         ("order_date", "14/03/2025", "invalid_order_date"),
         ("order_date", "20250314", "invalid_order_date"),
