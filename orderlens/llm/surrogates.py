@@ -50,6 +50,8 @@ NAMES = {
     },
 }
 
+FORMAT_ATTEMPTS = 8  # draws in an entity's own format before all of them count as taken
+
 
 def number(seed: Column, place) -> Column:
     """A number from 0 to 65535 out of a hex digest, another for each of 31 places."""
@@ -75,6 +77,12 @@ def same_format(text: Column, seed: Column) -> Column:
     return F.array_join(F.transform(letters, other), "")
 
 
+def only_letters(text: Column, seed: Column, attempt: Column) -> Column:
+    """Small letters in the length of ``text``; later attempts get longer, so that free ones never run out."""
+    places = F.sequence(F.lit(1), F.length(text) + F.greatest(attempt - 2 * FORMAT_ATTEMPTS, F.lit(0)))
+    return F.array_join(F.transform(places, lambda i: F.substring(F.lit(LOWER), (number(seed, i) + i) % 26 + 1, F.lit(1))), "")
+
+
 def valid_card(digits: Column) -> Column:
     """``digits`` with the last one replaced so that the Luhn checksum holds."""
     held = F.filter(F.split(F.regexp_replace(digits, "[^0-9]", ""), ""), lambda x: x != "")
@@ -89,9 +97,12 @@ def by_script(value: Column, choose) -> Column:
     return F.when(value.rlike("\\p{IsCyrillic}$"), choose(NAMES["cyrillic"])).otherwise(choose(NAMES["latin"]))
 
 
-def other_family(seed: Column):
+def other_family(seed: Column, attempt: Column):
+    """A family name of four syllables; of eight once the short ones are used up."""
+
     def choose(script: dict[str, str]) -> Column:
-        return F.initcap(F.concat(*[one_of(script["family"].split(), number(seed, i)) for i in range(4)]))
+        short, more = (F.concat(*[one_of(script["family"].split(), number(seed, i)) for i in places]) for places in (range(4), range(4, 8)))
+        return F.initcap(F.when(attempt < FORMAT_ATTEMPTS, short).otherwise(F.concat(short, more)))
 
     return choose
 
@@ -143,7 +154,7 @@ def surrogate_map(values: DataFrame, key: str) -> DataFrame:
         return F.sha2(F.concat_ws("\u0001", F.lit(key), text, attempt.cast("string")), 512)
 
     families = entities.where("family is not null").select(F.col("family").alias("value")).distinct()
-    families = resolve(families, lambda attempt: by_script(value, other_family(seed(value, attempt))))
+    families = resolve(families, lambda attempt: by_script(value, other_family(seed(value, attempt), attempt)))
     families = families.select(F.col("value").alias("family"), F.col("surrogate").alias("other_family"))
 
     def draw(attempt: Column) -> Column:
@@ -155,7 +166,10 @@ def surrogate_map(values: DataFrame, key: str) -> DataFrame:
         mail = F.concat(same_format(F.substring_index("value", "@", 1), drawn), F.lit("@"), F.substring(drawn, F.lit(120), F.lit(4)), F.lit(".example"))
         found = F.when(F.col("kind") == "name", F.concat(title, given, F.col("other_family"))).when(F.col("kind") == "email", mail)
         found = found.when(F.col("kind") == "ip", octets).when(F.col("kind") == "phone", phone)
-        return found.when(F.col("kind") == "card", valid_card(same_format(value, drawn))).otherwise(same_format(value, drawn))
+        found = found.when(F.col("kind") == "card", valid_card(same_format(value, drawn))).otherwise(same_format(value, drawn))
+        # A masked secret has nothing to change, and a short format may have no free value left.
+        fixed = ~value.rlike("[0-9\\p{L}]") | ((attempt >= FORMAT_ATTEMPTS) & (F.col("kind") != "name"))
+        return F.when(fixed, only_letters(value, drawn, attempt)).otherwise(found)
 
     return resolve(entities.join(families, "family", "left"), draw).select("value", "kind", "surrogate")
 

@@ -228,8 +228,19 @@ def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier, fitted on ``labels``, does not call toxic; all columns stay."""
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that the classifier, fitted on ``labels``, does not call toxic; all columns stay.
+
+    Each row is judged and kept or dropped where it is read, so no text is moved.
+    """
     model = fit(labelled_texts(docs, labels))
-    toxic = toxicity_scores(docs, model).where("predicted = 1").select(F.col("doc_id").alias("_toxic_id")).distinct()
-    return docs.join(toxic, docs.doc_id == F.col("_toxic_id"), "left_anti")
+    place = docs.columns.index(text_col)
+
+    def run(batches):
+        distances = Distances(model)
+        for batch in batches:
+            for start, part in text_slices(batch.column(place).cast(pa.large_string()).fill_null("")):
+                kept = model.score(text_features(part, distances)) < threshold
+                yield batch.slice(start, len(part)).filter(pa.array(kept))
+
+    return docs.mapInArrow(run, docs.schema)
