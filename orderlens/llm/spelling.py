@@ -35,18 +35,28 @@ def word_counts(words: DataFrame, shortest: int = 5, rarest: int = 3) -> DataFra
 
 def signatures(word: Column) -> Column:
     """One hash for each pair of parts left out, over the numbered letters in all other parts."""
-    letters = F.array_sort(F.split(word, ""))
-    numbered = F.transform(letters, lambda c, i: F.concat(c, (i - F.array_position(letters, c)).cast("string")))
 
-    def part(p: int) -> Column:
-        return F.array_join(F.filter(numbered, lambda x: F.pmod(F.xxhash64(x), F.lit(PARTS)) == p), " ")
+    def bound(value: Column, use) -> Column:
+        """``use`` applied to ``value``, which is computed once however often it is named."""
+        return F.transform(F.array(value), use)[0]
+
+    def numbered(letters: Column) -> Column:
+        return F.transform(letters, lambda c, i: F.concat(c, (i - F.array_position(letters, c)).cast("string")))
 
+    def dealt(held: Column) -> Column:
+        part = F.transform(held, lambda x: F.pmod(F.xxhash64(x), F.lit(PARTS)))
+        both = F.arrays_zip(held.alias("letter"), part.alias("part"))
+        return bound(both, lambda z: F.array(*[one_part(z, p) for p in range(PARTS)]))
 
-    def signature(held: Column) -> Column:
+    def one_part(zipped: Column, p: int) -> Column:
+        return F.xxhash64(F.array_join(F.transform(F.filter(zipped, lambda x: x["part"] == p), lambda x: x["letter"]), " "))
+
+    def signed(parts: Column) -> Column:
         left_out = combinations(range(PARTS), 2)
-        return F.array(*[F.xxhash64(F.lit(i), F.lit(j), *[held[p] for p in range(PARTS) if p not in (i, j)]) for i, j in left_out])
+        return F.array(*[F.xxhash64(F.lit(i), F.lit(j), *[parts[p] for p in range(PARTS) if p not in (i, j)]) for i, j in left_out])
 
-    return F.transform(F.array(F.array(*map(part, range(PARTS)))), signature)[0]  # computes the parts once
+    letters = F.array_sort(F.split(word, ""))
+    return bound(bound(bound(letters, numbered), dealt), signed)
 
 
 def near_words(counted: DataFrame) -> DataFrame:
