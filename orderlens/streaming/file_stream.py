@@ -2,6 +2,7 @@
 
 The feed-file manifest is read as a stream; when a file's row arrives (its
 lines already stored in the feed table) the file gets its own report run.
+Each batch commits the report sets of its files under ``<state>/reports``.
 Results are written per batch id with overwrite, and a batch skips files
 that an earlier batch already handled, so every file is run exactly once
 across stops and restarts.
@@ -9,6 +10,7 @@ across stops and restarts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +47,8 @@ class FileRunStream:
         if done is not None:
             files = files.join(done.where(F.col("batch") < batch_id).select("file_name"), "file_name", "left_anti")
         lines = self.feed().join(files.select("file_name"), "file_name", "left_semi")
-        per_file_outcomes(lines, files).write.mode("overwrite").parquet(f"{self.state}/runs/batch={batch_id}")
+        outcomes = per_file_outcomes(lines, files, f"{self.state}/reports", f"batch-{batch_id}-{uuid.uuid4().hex[:12]}")
+        outcomes.write.mode("overwrite").parquet(f"{self.state}/runs/batch={batch_id}")
 
     def results(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.state}/runs").drop("batch")
