@@ -19,6 +19,8 @@ import re
 import uuid
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +42,12 @@ BLOCKS = (
 MEASURES = "digest binary, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
-@dataclass(frozen=True)
-class Piece:
+class Piece(NamedTuple):
     """Alignment of one piece of text: token numbers, id groups as text, and linked pairs with repeats."""
 
     sizes: tuple[int, int, int]
     groups: str
-    pairs: np.ndarray
+    pairs: list[int]
 
 
 def byte_letters() -> dict[str, int]:
@@ -63,16 +64,22 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a = Tokenizer.from_file(byte_path)
         self.a.encode_special_tokens = True  # their strings inside a text are ordinary text
         letters = byte_letters()
         names = self.a.get_vocab()
-        self.a_bytes = {i: bytes(letters[c] for c in name) for name, i in names.items() if all(c in letters for c in name)}
+        self.a_bytes = [b""] * (max(names.values()) + 1)
+        for name, i in names.items():
+            if all(c in letters for c in name):
+                self.a_bytes[i] = bytes(letters[c] for c in name)
         self.b = SentencePieceProcessor(model_file=piece_path)
         self.b_bytes = [
             bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
             for i in range(self.b.get_piece_size())
         ]
+        self.a_sizes, self.b_sizes = (list(map(len, held)) for held in (self.a_bytes, self.b_bytes))
+        self.names = list(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))))
         self.known: dict[str, Piece | None] = {}
 
     def __call__(self, pieces: list[str]) -> list[Piece | None]:
@@ -87,26 +94,30 @@ class Aligner:
         return aligned
 
     def align(self, content: bytes, a: list[int], b: list[int]) -> Piece | None:
-        a_held, b_held = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_held) != content or b"".join(b_held) != content:
+        if b"".join([self.a_bytes[i] for i in a]) != content or b"".join([self.b_bytes[i] for i in b]) != content:
             return None
+        names = self.names
+        if len(a) == 1 or len(b) == 1:  # one group, all linked
+            group = ",".join([names[i] for i in a]) + "|" + ",".join([names[i] for i in b])
+            return Piece((len(a), len(b), 1), group, [i << SHIFT | j for i in a for j in b])
         groups, pairs = [], []
         i = j = a_from = b_from = 0
-        a_end, b_end = len(a_held[0]), len(b_held[0])
+        ahead = self.a_sizes[a[0]] - self.b_sizes[b[0]]  # bytes by which a's current token ends later
         while True:
             pairs.append(a[i] << SHIFT | b[j])
-            if a_end == b_end:
-                groups.append(",".join(map(str, a[a_from : i + 1])) + "|" + ",".join(map(str, b[b_from : j + 1])))
-                a_from, b_from = i + 1, j + 1
-                if a_end == len(content):
-                    return Piece((len(a), len(b), len(groups)), ";".join(groups), np.array(pairs, np.int64))
-            step_a, step_b = a_end <= b_end, b_end <= a_end
-            if step_a:
-                i += 1
-                a_end += len(a_held[i])
-            if step_b:
+            if ahead > 0:
                 j += 1
-                b_end += len(b_held[j])
+                ahead -= self.b_sizes[b[j]]
+            elif ahead < 0:
+                i += 1
+                ahead += self.a_sizes[a[i]]
+            else:
+                i, j = i + 1, j + 1
+                groups.append(",".join([names[k] for k in a[a_from:i]]) + "|" + ",".join([names[k] for k in b[b_from:j]]))
+                if i == len(a):
+                    return Piece((len(a), len(b), len(groups)), ";".join(groups), pairs)
+                a_from, b_from = i, j
+                ahead = self.a_sizes[a[i]] - self.b_sizes[b[j]]
 
 
 @cache
@@ -137,9 +148,9 @@ def align_block(texts: list[str], copies: np.ndarray, align: Aligner, summary) -
     totals = np.stack([np.bincount(text, sizes[flat, k], len(texts)) for k in range(3)], axis=1).astype(np.int32)
 
     # Each piece's pairs as places in the block's list of pairs, then each text's, once with their number.
-    links = [piece.pairs if piece else np.zeros(0, np.int64) for piece in pieces]
-    pairs, place = np.unique(np.concatenate(links), return_inverse=True)
+    links = [piece.pairs if piece else [] for piece in pieces]
     counts = np.fromiter(map(len, links), np.int64, len(links))
+    pairs, place = np.unique(np.fromiter(chain.from_iterable(links), np.int64, counts.sum()), return_inverse=True)
     held, times = np.unique(text * len(pieces) + flat, return_counts=True)
     of, piece = held // len(pieces), held % len(pieces)
     key = np.repeat(of, counts[piece]) * max(1, len(pairs)) + place[repeated_ranges((np.cumsum(counts) - counts)[piece], counts[piece])]
