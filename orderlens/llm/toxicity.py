@@ -232,8 +232,11 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, te
     """The rows of ``docs`` that the classifier, fitted on ``labels``, does not call toxic; all columns stay.
 
     Each row is judged and kept or dropped where it is read, so no text is moved.
+    Where the labels are too few to tell toxic from ordinary texts, all rows stay.
     """
     model = fit(labelled_texts(docs, labels))
+    if not model.weights:
+        return docs
     place = docs.columns.index(text_col)
 
     def run(batches):
