@@ -138,12 +138,24 @@ def tag_lines(
     ids = first_of_repeats(lines.where("order_id is not null"), key, "id", scope, order)
     flagged = with_values_once(lines.withColumn("_row", digest))
     flagged = flagged.select("*", key.alias("_id"), *[flag.alias(r) for r, flag in line_rule_flags(supported_statuses).items()])
+    return with_repeats(flagged, copies, ids, lines.columns, scope, order)
+
+
+def with_repeats(
+    flagged: DataFrame, copies: DataFrame, ids: DataFrame, columns: Sequence[str], scope: Sequence[str] = (), order: str = "line_id"
+) -> DataFrame:
+    """``columns`` of ``flagged``, every rule's verdict, ``reasons`` and ``accepted``.
+
+    ``flagged`` holds the single-line verdicts and the keys ``_row`` and ``_id``;
+    ``copies`` and ``ids`` hold the first line of each key that repeats.
+    """
+    o = F.col(order)
     joined = flagged.join(copies, [*scope, "_row"], "left").join(ids, [*scope, "_id"], "left")
     repeated = {
         "duplicate_row": F.coalesce(o > F.col("row_line"), F.lit(False)),
         "duplicate_order_id": F.coalesce(o > F.col("id_line"), F.lit(False)),
     }
-    tagged = joined.select(*lines.columns, *[repeated[r].alias(r) if r in repeated else r for r in RULES])
+    tagged = joined.select(*columns, *[repeated[r].alias(r) if r in repeated else r for r in RULES])
     reasons = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]))
     return tagged.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
 

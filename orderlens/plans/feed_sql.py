@@ -46,10 +46,10 @@ _SUPPORTED = "('pending', 'completed', 'shipped', 'cancelled')"
 _RECOGNIZED = "('completed', 'shipped')"
 
 
-def _feed_lines_sql(scope: str = "", order: str = "line_id", supported: str = _SUPPORTED, recognized: str = _RECOGNIZED) -> str:
+def _feed_lines_sql(scope: str = "", order: str = "line_id", supported: str = _SUPPORTED, recognized: str = _RECOGNIZED, lines: str = "order_feed") -> str:
     return f"""
 WITH raw AS (
-  SELECT line_id, file_name, line_no, {_RAW} FROM order_feed
+  SELECT line_id, file_name, line_no, {_RAW} FROM {lines}
 ), trimmed AS (
   SELECT *, {_TRIM} FROM raw
 ), norm AS (
@@ -462,3 +462,32 @@ FROM (
 )
 GROUP BY order_month
 """
+
+
+def _all_summaries_sql(lines: str) -> str:
+    """Every row of the four summaries over ``lines``."""
+    measures = (
+        "count(DISTINCT order_id) AS n, sum(quantity) AS units, sum(gross_revenue_cents) AS gross, sum(sales_revenue_cents) AS revenue"
+    )
+    return f"""{_feed_lines_sql(lines=lines)}
+SELECT 'customer' AS summary, customer_id AS key_value, NULL AS product_name, NULL AS category_name, {measures} FROM priced GROUP BY customer_id
+UNION ALL SELECT 'product', product_id, product_name, category, {measures} FROM priced GROUP BY product_id, product_name, category
+UNION ALL SELECT 'category', category, NULL, NULL, {measures} FROM priced GROUP BY category
+UNION ALL SELECT 'month', order_month, NULL, NULL, {measures} FROM priced GROUP BY order_month"""
+
+
+_LOADED_LINES = """(SELECT * FROM order_feed WHERE file_name IN (
+  SELECT f FROM (SELECT unnest(file_names) AS f FROM load_runs WHERE state = 'committed') WHERE f IS NOT NULL))"""
+
+REPORT_REFRESH_SQL = f"""
+SELECT summary, key_value, product_name, category_name,
+  CASE WHEN sum(n) FILTER (side < 0) IS NULL THEN 'added' WHEN sum(n) FILTER (side > 0) IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  CAST(sum(side * n) AS BIGINT) AS order_count_change,
+  CAST(sum(side * units) AS BIGINT) AS units_ordered_change,
+  CAST(sum(side * gross) AS BIGINT) AS gross_revenue_cents_change,
+  CAST(sum(side * revenue) AS BIGINT) AS revenue_cents_change
+FROM (SELECT 1 AS side, * FROM ({_all_summaries_sql("order_feed")})
+      UNION ALL SELECT -1, * FROM ({_all_summaries_sql(_LOADED_LINES)}))
+GROUP BY summary, key_value, product_name, category_name
+HAVING sum(side * n) <> 0 OR sum(side * units) <> 0 OR sum(side * gross) <> 0 OR sum(side * revenue) <> 0
+"""

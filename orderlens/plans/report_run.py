@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +92,6 @@ def run_report(
     ``tamper`` optionally rewrites the summaries before they are checked
     (used to prove the reconciliation).
     """
-    spark = feed.sparkSession
     check_columns(feed.columns)
     started = sinks.utc_now()
     folder = sinks.run_folder(output, run_id)
@@ -102,7 +102,18 @@ def run_report(
     if tamper is not None:
         summaries = tamper(summaries)
     summaries = {name: _stage(df, f"{folder}/_staged/{name}_summary") for name, df in summaries.items()}
+    return publish_report(tagged, priced, summaries, output, run_id, source, started)
 
+
+def publish_report(
+    tagged: DataFrame, priced: DataFrame, summaries: dict[str, DataFrame], output: str, run_id: str, source: str, started: datetime
+) -> RunResult:
+    """Reconcile the summaries of judged lines, then write the seven artifacts and commit them as one set.
+
+    Every input is read several times, so it should be a stored table.
+    """
+    spark = tagged.sparkSession
+    folder = sinks.run_folder(output, run_id)
     summary = _stage(report.run_summary(tagged, priced, summaries, run_id, "", "", 0.0, source), f"{folder}/_staged/run_summary")
     row = summary.first().asDict()
     figures = dict(

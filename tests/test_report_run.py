@@ -88,7 +88,7 @@ def test_per_file_runs_publish_only_good_files(spark, scratch):
     folder = sinks.run_folder(out, run_id)
     cleaned = spark.read.parquet(f"{folder}/cleaned_orders")
     assert {r.file_name for r in cleaned.select("file_name").distinct().collect()} == {"a.csv"}
-    assert spark.read.parquet(f"{folder}/file_summary").count() == 1
+    assert spark.read.parquet(f"{folder}/pipeline_summary").count() == 1
 
 
 def test_a_second_resume_skips_the_files_already_published(spark, scratch, data_dir):
