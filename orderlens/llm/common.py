@@ -127,7 +127,11 @@ LETTERS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 def word_hashes(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word: a polynomial in its bytes, by differences of one running sum."""
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else np.zeros(0, np.int64)
+    return span_hashes(data, np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else np.zeros(0, np.int64), ends)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end; spans may overlap."""
     powers = np.full(len(data) + 1, BASE | 1, np.uint64)
     powers[:1] = 1
     powers = np.cumprod(powers, dtype=np.uint64)
