@@ -7,7 +7,7 @@ counts are added up over blocks, sent back to the blocks that hold the pair, and
 the measures of each text are joined to all documents that hold it.
 
 Both tokenizers always start a token at a space that follows a non-blank
-character.  Texts are cut there, and the short pieces, of which a corpus holds
+character.  Texts are cut there, unless the space ends the text, and the short pieces, of which a corpus holds
 few different ones, are encoded once in each task.
 """
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.common import documents, stored, text_slices
 
 BLOCK_BYTES = 8_000_000
-CUT = re.compile(r"(?<=\S) ")
+CUT = re.compile(r"(?<=\S) (?!\Z)")  # a closing space stays with its piece: an empty piece would encode to nothing
 REMEMBERED = 300_000  # pieces of text whose alignment a task remembers
 LONGEST = 64  # characters of a piece worth remembering
 SHIFT = 32  # a pair of ids is held as a << SHIFT | b

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import alignment, sharding, spelling, surrogates
 
-ODD = [None, "", " ", "a", "naïve  café\n", "x" * 5000, "▁ mark", "tab\there <|endoftext|> <s>", "日本語 text", "twice twice", "twice twice"]
+ODD = [None, "", " ", "a", "naïve  café\n", "x" * 5000, "▁ mark", "tab\there <|endoftext|> <s>", "日本語 text", "twice twice", "twice twice", "a closing space ", "two  "]
 
 
 def test_shards_are_contiguous_balanced_and_gapless(spark):
