@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.session import scratch_path
+from orderlens.session import stored
 from orderlens.sources.tables import read_table
 
 
@@ -16,27 +16,6 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back.
-
-    Cuts the lineage at a table that every executor can read again, so a lost
-    executor costs a rerun of single tasks and never of the whole job.
-    The shuffle files behind the table are of no more use and go at once.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, purpose)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b): the smallest node reachable.
 

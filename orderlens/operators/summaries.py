@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import cents_to_money
 from orderlens.operators.ranking import global_positions
 
+# Columns of priced orders that the summaries and their reconciliation read.
+SUMMARY_INPUTS = (
+    "order_id", "customer_id", "product_id", "product_name", "category", "order_month",
+    "quantity", "gross_revenue_cents", "sales_revenue_cents",
+)
+
 MEASURES = ("order_count", "units_ordered", "gross_revenue_cents", "revenue_cents")
 
 # The four published summaries: name, grouping keys.

@@ -9,7 +9,7 @@ from orderlens.operators import approx, audits, reconcile, report
 from orderlens.operators import summaries as S
 from orderlens.operators.quality import accepted_orders as _accepted
 from orderlens.plans.feed import priced_feed, received_month, tagged_feed, with_source
-from orderlens.session import materialize, scratch_path
+from orderlens.session import scratch_path, stored
 from orderlens.sources import tables
 
 # Run metadata used when a job is run without its own.
@@ -63,7 +63,7 @@ def highest_revenue_customer(spark: SparkSession, root: str) -> DataFrame:
 
 def reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The sixteen summary-against-detail checks."""
-    priced = materialize(priced_feed(spark, root))
+    priced = stored(priced_feed(spark, root).select(*S.SUMMARY_INPUTS), "priced_orders")
     return reconcile.reconciliation(priced, S.four_summaries(priced))
 
 
@@ -91,7 +91,7 @@ def tamper(summaries: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def reconciliation_tampered(spark: SparkSession, root: str) -> DataFrame:
     """The mismatches found after tampering with two summaries."""
-    priced = materialize(priced_feed(spark, root))
+    priced = stored(priced_feed(spark, root).select(*S.SUMMARY_INPUTS), "priced_orders")
     checks = reconcile.reconciliation(priced, tamper(S.four_summaries(priced)))
     return reconcile.mismatches(checks)
 
@@ -99,10 +99,11 @@ def reconciliation_tampered(spark: SparkSession, root: str) -> DataFrame:
 def run_summary(spark: SparkSession, root: str, source: str | None = None, **run) -> DataFrame:
     """The run summary record of one report run over the whole feed."""
     meta = {**DEFAULT_RUN, **run}
-    tagged = materialize(tagged_feed(spark, root))
     from orderlens.operators.pricing import price_orders
-    from orderlens.operators.quality import accepted_lines
+    from orderlens.operators.quality import RULES, accepted_lines
 
+    read = ("order_id", "order_date", "customer_id", "product_id", "product_name", "category", "quantity", "unit_price", "status")
+    tagged = stored(tagged_feed(spark, root).select(*read, *RULES, "accepted"), "tagged_lines")
     priced = price_orders(accepted_lines(tagged))
     return report.run_summary(
         tagged,
