@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.session import materialize
+from orderlens.session import stored
 
 # Sub-groups a group is split into before its top rows are chosen.
 DEFAULT_SPLITS = 64
@@ -56,16 +56,17 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     """Every row with its 1-based position in ``order``, computed in parallel.
 
     The rows are range-partitioned and sorted once and written to the
-    checkpoint folder, so the partition layout is fixed; each partition's row
+    shared folder, so the partition layout is fixed; each partition's row
     count (one small row per partition) gives its starting offset, and a
     row's position is that offset plus its index inside the partition.
     """
-    sorted_rows = materialize(
+    sorted_rows = stored(
         df.orderBy(*order).select(
             "*",
             F.spark_partition_id().alias("_part"),
             F.monotonically_increasing_id().alias("_mid"),
-        )
+        ),
+        "positions",
     )
     sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import summaries as S
 from orderlens.operators.ranking import top_k, top_per_group
 from orderlens.plans.feed import priced_feed, with_source
-from orderlens.session import materialize, scratch_path
+from orderlens.session import scratch_path, stored
 from orderlens.sinks import write_table
 from orderlens.sources import tables
 
@@ -75,7 +75,7 @@ def source_month_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_positions(spark: SparkSession, root: str) -> DataFrame:
     """Each summary row's position in the published order of its summary."""
-    return S.summary_positions(S.four_summaries(materialize(priced_feed(spark, root))))
+    return S.summary_positions(S.four_summaries(stored(priced_feed(spark, root).select(*S.SUMMARY_INPUTS), "priced_orders")))
 
 
 def top_customers_per_month(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
