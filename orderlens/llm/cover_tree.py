@@ -21,7 +21,10 @@ from orderlens.sources.tables import read_table
 
 SAMPLE = 4096  # vectors the tree is fitted on at most
 LEAF = 64  # sampled vectors below which a node is not split, and the least its parts hold on average
-BLOCK = 2048  # vectors of a leaf that are compared together
+BLOCK = 2048  # vectors of a leaf that are compared together at least
+BLOCKS = 16  # into which all vectors would be dealt, as long as a block stays below BLOCK_BYTES
+BLOCK_BYTES = 1 << 24
+CELLS = 1 << 22  # cosines that a task holds at once
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -82,31 +85,47 @@ class CoverTree:
         return sorted(set(found))
 
 
+def block_size(vectors: int, length: int) -> int:
+    """Vectors per block: every vector travels once per block it meets, so blocks grow with the table."""
+    return max(BLOCK, min(-(-vectors // BLOCKS), BLOCK_BYTES // (8 * length)))
+
+
 def linked(left: pd.DataFrame, right: pd.DataFrame, least: float, same: bool) -> pd.DataFrame:
-    """Per vector of two blocks: how many rows it links with in the other, and a smaller id of its component here."""
+    """Per vector of two blocks: how many rows it links with in the other, and the smallest id of its component here.
+
+    Links are counted and joined strip by strip, so their number doesn't matter for memory.
+    """
     a, b = np.stack(left.vector), np.stack(right.vector)
-    pairs = []
-    for start in range(0, len(a), 512):
-        x, y = np.nonzero(a[start : start + 512] @ b.T >= least)
-        pairs.append((x + start, y))
-    x, y = (np.concatenate(side) for side in zip(*pairs))
-    if same:
-        x, y = x[x != y], y[x != y]
-    ids = np.concatenate([left.id.to_numpy(), right.id.to_numpy()])
-    copies = np.concatenate([left.copies.to_numpy(), right.copies.to_numpy()])
-    y = y + len(a)
-    links = np.bincount(x, copies[y], len(ids)) + (0 if same else np.bincount(y, copies[x], len(ids)))
-    lowest, before = ids.copy(), None
-    if same:  # both halves hold the same vectors
-        lowest[len(a) :] = ids[len(a) :]
-    while before is None or (lowest != before).any():
-        before = lowest.copy()
-        np.minimum.at(lowest, x, before[y])
-        np.minimum.at(lowest, y, before[x])
+    held = left if same else pd.concat([left, right])
+    ids, copies, shift = held.id.to_numpy(), held.copies.to_numpy(), 0 if same else len(a)
+    order = np.argsort(ids, kind="stable")
+    links, lowest = np.zeros(len(ids)), np.empty(len(ids), np.int64)  # lowest: places in ``order``
+    lowest[order] = np.arange(len(ids))
+    strip = max(1, CELLS // len(b))
+    for start in range(0, len(a), strip):
+        x, y = np.nonzero(a[start : start + strip] @ b.T >= least)
+        x, y = x + start, y + shift
         if same:
-            lowest[: len(a)] = lowest[len(a) :] = np.minimum(lowest[: len(a)], lowest[len(a) :])
-    held = links > 0
-    return pd.DataFrame({"id": ids[held], "links": links[held].astype(np.int64), "low": lowest[held]})
+            x, y = x[x != y], y[x != y]
+        links += np.bincount(x, copies[y], len(ids))
+        if not same:
+            links += np.bincount(y, copies[x], len(ids))
+        lowest = merged(lowest, lowest[x], lowest[y])
+    found = links > 0
+    return pd.DataFrame({"id": ids[found], "links": links[found].astype(np.int64), "low": ids[order][lowest[found]]})
+
+
+def merged(parts: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``parts``, each named by its smallest member, after the parts ``x`` and ``y`` were linked pair by pair."""
+    pairs = np.unique((np.minimum(x, y) * len(parts) + np.maximum(x, y))[x != y])
+    x, y = pairs // len(parts), pairs % len(parts)
+    name, before = np.arange(len(parts)), None
+    while len(pairs) and (before is None or (name != before).any()):
+        before = name.copy()
+        np.minimum.at(name, x, before[y])
+        np.minimum.at(name, y, before[x])
+        name = name[name]
+    return name[parts]
 
 
 def embedding_links(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -159,7 +178,8 @@ def one_length(classes: DataFrame, least: float) -> DataFrame:
     leaves = {r.leaf: (r.far, r["count"]) for r in held.groupBy("leaf").agg(F.max("far").alias("far"), F.count("*").alias("count")).collect()}
     reach = float(np.sqrt(2 - 2 * least))
     close = [p for p in tree.close_leaves({k: v[0] for k, v in leaves.items()}, reach) if p[0] in leaves and p[1] in leaves]
-    blocks = {leaf: -(-count // BLOCK) for leaf, (_, count) in leaves.items()}
+    size = block_size(sum(count for _, count in leaves.values()), len(sample[0]))
+    blocks = {leaf: -(-count // size) for leaf, (_, count) in leaves.items()}
     # Each leaf is dealt into blocks; a task compares two blocks of close leaves.
     held = held.withColumn("of", F.element_at(F.create_map(*[F.lit(x) for kv in blocks.items() for x in kv]), F.col("leaf")))
     held = held.withColumn("block", F.pmod(F.xxhash64("id"), F.col("of")))
