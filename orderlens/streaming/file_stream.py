@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans.file_jobs import per_file_outcomes
+from orderlens.session import stored
 
 FILES_SCHEMA = "file_name string, source_system string, received_at timestamp, header string, declared_rows bigint"
 
@@ -46,6 +47,7 @@ class FileRunStream:
         done = self._results()
         if done is not None:
             files = files.join(done.where(F.col("batch") < batch_id).select("file_name"), "file_name", "left_anti")
+        files = stored(files, "arrived_files")
         lines = self.feed().join(files.select("file_name"), "file_name", "left_semi")
         outcomes = per_file_outcomes(lines, files, f"{self.state}/reports", f"batch-{batch_id}-{uuid.uuid4().hex[:12]}")
         outcomes.write.mode("overwrite").parquet(f"{self.state}/runs/batch={batch_id}")
