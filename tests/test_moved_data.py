@@ -7,7 +7,7 @@ import re
 from conftest import make_feed, order
 from orderlens import sinks
 from orderlens.operators.normalize import normalize_lines
-from orderlens.operators.quality import tag_lines
+from orderlens.operators.quality import accepted_only, tag_lines
 from orderlens.plans import file_jobs, report_jobs
 from orderlens.session import shared_dir
 
@@ -77,3 +77,20 @@ def test_headers_select_lines_without_moving_texts(spark, scratch, monkeypatch):
     monkeypatch.setattr(file_jobs, "file_totals", seen)
     file_jobs.per_file_outcomes(lines, spark.read.parquet(path))
     assert "Exchange hashpartitioning" not in plans[0]
+
+
+def plan_without_broadcasts(spark, build):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        return build()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_lines_meet_repeats_without_being_sorted(spark):
+    lines = normalize_lines(make_feed(spark, [order("A"), order("A"), order("B")]))
+    tagged = plan_without_broadcasts(spark, lambda: tag_lines(lines).select("line_id", "product_name", "reasons"))
+    assert not re.search(r"Sort \[(line_id|_id)#\d+L? ASC NULLS FIRST(, _mark#\d+L ASC NULLS FIRST)?\]", tagged)
+    assert "Sort" not in plan_without_broadcasts(spark, lambda: accepted_only(lines).select("line_id", "product_name"))
