@@ -10,6 +10,7 @@ from orderlens.operators.normalize import normalize_lines
 from orderlens.operators.quality import accepted_only, tag_lines
 from orderlens.plans import file_jobs, report_jobs
 from orderlens.session import shared_dir
+from orderlens.streaming.feed_stream import FeedStream
 
 
 def test_texts_are_shuffled_once(spark):
@@ -94,3 +95,11 @@ def test_lines_meet_repeats_without_being_sorted(spark):
     tagged = plan_without_broadcasts(spark, lambda: tag_lines(lines).select("line_id", "product_name", "reasons"))
     assert not re.search(r"Sort \[(line_id|_id)#\d+L? ASC NULLS FIRST(, _mark#\d+L ASC NULLS FIRST)?\]", tagged)
     assert "Sort" not in plan_without_broadcasts(spark, lambda: accepted_only(lines).select("line_id", "product_name"))
+
+
+def test_stream_verdicts_are_not_sorted(spark, scratch):
+    job = FeedStream(spark, f"{scratch}/unsorted_verdicts")
+    job.process(make_feed(spark, [order("A"), order("A", country=None)]), 0)
+    flags = job.rule_flags()
+    assert "Sort" not in flags._jdf.queryExecution().executedPlan().toString()
+    assert {r.line_id: (r.reasons, r.accepted) for r in flags.collect()} == {0: ([], True), 1: (["duplicate_order_id", "missing_country"], False)}
