@@ -27,14 +27,20 @@ SUMMARY_KEYS = {
 }
 
 
-def summarize(priced: DataFrame, keys: Sequence[str], money: bool = False) -> DataFrame:
+def occur_once(rows: DataFrame, *columns: str) -> bool:
+    """Whether no two rows share their values of ``columns``; moves these columns only."""
+    return rows.groupBy(*columns).agg(F.count("*").alias("_n")).where("_n > 1").isEmpty()
+
+
+def summarize(priced: DataFrame, keys: Sequence[str], money: bool = False, once: bool = False) -> DataFrame:
     """Distinct orders, units, gross and recognized cents per group.
 
     Pending and cancelled orders count in orders and units.  With ``money``
-    the two revenue sums are repeated in currency units.
+    the two revenue sums are repeated in currency units.  ``once`` says that no
+    order id repeats, so rows can be added up before they are shuffled.
     """
     out = priced.groupBy(*keys).agg(
-        F.count_distinct("order_id").alias("order_count"),
+        (F.count("order_id") if once else F.count_distinct("order_id")).alias("order_count"),
         F.sum("quantity").cast("long").alias("units_ordered"),
         F.sum("gross_revenue_cents").cast("long").alias("gross_revenue_cents"),
         F.sum("sales_revenue_cents").cast("long").alias("revenue_cents"),
@@ -72,8 +78,12 @@ def summary_order(summary: str) -> list[Column]:
 
 
 def four_summaries(priced: DataFrame) -> dict[str, DataFrame]:
-    """The customer, product, category and month summaries, with money columns."""
-    return {name: summarize(priced, keys, money=True) for name, keys in SUMMARY_KEYS.items()}
+    """The customer, product, category and month summaries, with money columns.
+
+    Looks first whether an order id repeats, so ``priced`` should be a stored table.
+    """
+    once = occur_once(priced.where("order_id is not null"), "order_id")
+    return {name: summarize(priced, keys, money=True, once=once) for name, keys in SUMMARY_KEYS.items()}
 
 
 def summary_positions(summaries: dict[str, DataFrame]) -> DataFrame:

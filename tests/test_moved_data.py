@@ -8,6 +8,7 @@ from conftest import make_feed, order
 from orderlens import sinks
 from orderlens.operators.normalize import normalize_lines
 from orderlens.operators.quality import accepted_only, tag_lines
+from orderlens.operators.summaries import four_summaries
 from orderlens.plans import file_jobs, report_jobs
 from orderlens.session import shared_dir
 from orderlens.streaming.feed_stream import FeedStream
@@ -103,3 +104,15 @@ def test_stream_verdicts_are_not_sorted(spark, scratch):
     flags = job.rule_flags()
     assert "Sort" not in flags._jdf.queryExecution().executedPlan().toString()
     assert {r.line_id: (r.reasons, r.accepted) for r in flags.collect()} == {0: ([], True), 1: (["duplicate_order_id", "missing_country"], False)}
+
+
+PRICED = "order_id string, customer_id string, product_id string, product_name string, category string, order_month string, quantity long, gross_revenue_cents long, sales_revenue_cents long"
+
+
+def test_orders_that_occur_once_are_added_up_before_the_shuffle(spark):
+    row = lambda order_id: (order_id, "K1", "T-1", "Oolong", "Tea", "2024-09", 2, 10, 10)
+    for ids, orders in ((["A", "B"], 2), (["A", "A", "B", None], 2)):
+        months = four_summaries(spark.createDataFrame([row(i) for i in ids], PRICED))["month"]
+        plan = months._jdf.queryExecution().executedPlan().toString()
+        assert bool(re.search(r"Exchange hashpartitioning\([^)]*order_id#", plan)) == (len(ids) > 2)
+        assert [(r.order_count, r.units_ordered) for r in months.collect()] == [(orders, 2 * len(ids))]
