@@ -106,6 +106,16 @@ def test_stream_verdicts_are_not_sorted(spark, scratch):
     assert {r.line_id: (r.reasons, r.accepted) for r in flags.collect()} == {0: ([], True), 1: (["duplicate_order_id", "missing_country"], False)}
 
 
+def test_contents_are_shuffled_once(spark):
+    lines = normalize_lines(make_feed(spark, [order("A"), order("A"), order("B")]))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_without_broadcasts(spark, lambda: tag_lines(lines).select("line_id", "reasons"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"\+?- Exchange hashpartitioning\(_id#", plan)) == 1
+
+
 PRICED = "order_id string, customer_id string, product_id string, product_name string, category string, order_month string, quantity long, gross_revenue_cents long, sales_revenue_cents long"
 
 
