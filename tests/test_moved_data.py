@@ -9,7 +9,7 @@ from orderlens import sinks
 from orderlens.operators.normalize import normalize_lines
 from orderlens.operators.quality import accepted_only, tag_lines
 from orderlens.operators.summaries import four_summaries
-from orderlens.plans import file_jobs, report_jobs
+from orderlens.plans import file_jobs, refresh, report_jobs
 from orderlens.session import shared_dir
 from orderlens.streaming.feed_stream import FeedStream
 
@@ -126,3 +126,12 @@ def test_orders_that_occur_once_are_added_up_before_the_shuffle(spark):
         plan = months._jdf.queryExecution().executedPlan().toString()
         assert bool(re.search(r"Exchange hashpartitioning\([^)]*order_id#", plan)) == (len(ids) > 2)
         assert [(r.order_count, r.units_ordered) for r in months.collect()] == [(orders, 2 * len(ids))]
+
+
+def test_refreshed_orders_are_counted_by_side(spark):
+    row = lambda order_id, sign: (order_id, "K1", "T-1", "Oolong", "Tea", "2024-09", 2, 10, 10, sign)
+    for rows, orders, once in (([("A", 1), ("A", -1), ("B", 1)], 1, True), ([("A", 1), ("A", 1), ("B", -1)], 0, False)):
+        changes = refresh.summary_changes(spark.createDataFrame([row(*r) for r in rows], PRICED + ", sign int"))
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        assert bool(re.search(r"Exchange hashpartitioning\([^)]*order_id#", plan)) != once
+        assert {r.order_count for r in changes.collect()} == {orders}
