@@ -135,3 +135,10 @@ def test_refreshed_orders_are_counted_by_side(spark):
         plan = changes._jdf.queryExecution().executedPlan().toString()
         assert bool(re.search(r"Exchange hashpartitioning\([^)]*order_id#", plan)) != once
         assert {r.order_count for r in changes.collect()} == {orders}
+
+
+def test_stream_state_holds_lines_as_sent_only(spark, scratch):
+    job = FeedStream(spark, f"{scratch}/lines_as_sent")
+    job.process(make_feed(spark, [order("A", status=" Completed ")]), 0)
+    assert set(spark.read.parquet(f"{scratch}/lines_as_sent/lines").columns) == {"line_id", "file_name", "line_no", "raw", "batch"}
+    assert [r.status for r in job.accepted_sink().collect()] == ["completed"]
