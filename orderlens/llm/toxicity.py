@@ -101,7 +101,7 @@ class Distances:
     def __call__(self, run: str) -> int:
         distance = self.known.get(run)
         if distance is None:
-            if len(self.known) > 1_000_000:
+            if len(self.known) > 300_000:
                 self.known.clear()
             text = window(run)
             distance = self.known[run] = max(0, len(self.ordinary(text)) - len(self.toxic(text)))
